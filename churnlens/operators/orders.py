@@ -104,3 +104,57 @@ SELECT customer_id, is_failed, order_date, loaded_at,
          AS diff_order_date
 FROM order_log WHERE customer_id IS NOT NULL AND is_failed IN (0, 1)
 """
+
+STATUS_FILTER_SQL = """
+SELECT * FROM order_log WHERE customer_id IS NOT NULL AND is_failed = 0
+"""
+
+ORDER_FLAGS_SQL = """
+SELECT customer_id, is_failed, order_date, loaded_at, delivery_fee, voucher_amount,
+       CAST(coalesce(delivery_fee = 0, false) AS INTEGER) AS is_free_delivery,
+       CAST(NOT coalesce(voucher_amount = 0, false) AS INTEGER) AS is_promo
+FROM (SELECT * REPLACE (CASE WHEN isnan(voucher_amount) THEN NULL ELSE voucher_amount END AS voucher_amount,
+                        CASE WHEN isnan(delivery_fee) THEN NULL ELSE delivery_fee END AS delivery_fee)
+      FROM order_log)
+WHERE customer_id IS NOT NULL AND is_failed IN (0, 1)
+"""
+
+
+def _daypart_sql(supper: str) -> str:
+    return f"""
+SELECT customer_id, is_failed, order_date, order_hour, loaded_at,
+       CAST(coalesce(order_hour > 4 AND order_hour < 11, false) AS INTEGER) AS is_breakfast_order,
+       CAST(coalesce(order_hour > 10 AND order_hour < 17, false) AS INTEGER) AS is_lunch_order,
+       CAST(coalesce(order_hour > 16 AND order_hour < 23, false) AS INTEGER) AS is_dinner_order,
+       CAST(coalesce({supper}, false) AS INTEGER) AS is_supper_order
+FROM order_log WHERE customer_id IS NOT NULL AND is_failed IN (0, 1)
+"""
+
+
+DAYPART_FLAGS_SQL = _daypart_sql("order_hour > 22 AND order_hour < 5")
+DAYPART_FLAGS_WRAPPED_SQL = _daypart_sql("order_hour > 22 OR order_hour < 5")
+
+ORDER_DATES_SQL = """
+SELECT customer_id, is_failed, order_date, loaded_at,
+       CAST(order_date - DATE '1970-01-01' AS BIGINT) * 86400 AS order_date_timestamp,
+       CAST(date_trunc('month', order_date) AS DATE) AS year_month
+FROM order_log WHERE customer_id IS NOT NULL AND is_failed IN (0, 1)
+"""
+
+MONTH_CALENDAR_SQL = """
+WITH b AS (SELECT date_trunc('month', min(order_date)) AS lo, date_trunc('month', max(order_date)) AS hi
+           FROM order_log)
+SELECT CAST(m AS DATE) AS year_month, CAST(date_diff('month', b.lo, m) + 1 AS INTEGER) AS x
+FROM b, generate_series(b.lo, b.hi, INTERVAL 1 MONTH) g(m)
+"""
+
+MONTH_INDEXED_ORDERS_SQL = """
+WITH b AS (SELECT date_trunc('month', min(order_date)) AS lo FROM order_log)
+SELECT customer_id, is_failed, order_date, loaded_at,
+       CASE WHEN isnan(voucher_amount) THEN NULL ELSE voucher_amount END AS voucher_amount,
+       CASE WHEN isnan(delivery_fee) THEN NULL ELSE delivery_fee END AS delivery_fee,
+       CASE WHEN isnan(amount_paid) THEN NULL ELSE amount_paid END AS amount_paid,
+       CAST(date_trunc('month', order_date) AS DATE) AS year_month,
+       CAST(date_diff('month', b.lo, date_trunc('month', order_date)) + 1 AS INTEGER) AS x
+FROM order_log, b WHERE customer_id IS NOT NULL AND is_failed IN (0, 1)
+"""

@@ -289,3 +289,45 @@ def status_profile(usable: DataFrame, origin_month: dt.date | None,
         else:
             cols.append(F.coalesce(F.col(c), F.lit(0)).alias(c))
     return joined.select(*K, *cols)
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB); the trend lines use DuckDB's own regression
+# aggregates as an independent check of the closed form above.
+
+MONTHLY_ACTIVITY_SQL = """
+WITH b AS (SELECT date_trunc('month', min(order_date)) AS lo FROM order_log),
+u AS (SELECT customer_id, is_failed, order_date,
+             CASE WHEN isnan(voucher_amount) THEN NULL ELSE voucher_amount END AS voucher_amount,
+             CASE WHEN isnan(delivery_fee) THEN NULL ELSE delivery_fee END AS delivery_fee,
+             CASE WHEN isnan(amount_paid) THEN NULL ELSE amount_paid END AS amount_paid
+      FROM order_log
+      WHERE customer_id IS NOT NULL AND is_failed IN (0, 1) AND order_date IS NOT NULL)
+SELECT customer_id, is_failed,
+       CAST(date_diff('month', b.lo, date_trunc('month', order_date)) + 1 AS INTEGER) AS x,
+       CAST(count(*) AS BIGINT) AS orders, coalesce(sum(voucher_amount), 0) AS voucher_amount,
+       coalesce(sum(delivery_fee), 0) AS delivery_fee, coalesce(sum(amount_paid), 0) AS amount_paid
+FROM u, b GROUP BY customer_id, is_failed, x
+"""
+
+
+def _trends_sql(single_month: str) -> str:
+    measures = {"order": "orders", "voucher_amount": "voucher_amount",
+                "delivery_fee": "delivery_fee", "amount_paid": "amount_paid"}
+    if single_month == "reference":
+        one_slope, one_intercept = "sum({y}) / (2.0 * sum(x))", "sum({y}) / 2.0"
+    else:
+        one_slope, one_intercept = "0.0", "sum({y}) * 1.0"
+    slopes = ", ".join(
+        f"CASE WHEN count(*) = 1 THEN {one_slope.format(y=y)} ELSE regr_slope({y}, x) END AS slope_{m}"
+        for m, y in measures.items())
+    intercepts = ", ".join(
+        f"CASE WHEN count(*) = 1 THEN {one_intercept.format(y=y)} ELSE regr_intercept({y}, x) END"
+        f" AS intercept_{m}" for m, y in measures.items())
+    return (f"WITH a AS ({MONTHLY_ACTIVITY_SQL})\n"
+            f"SELECT customer_id, is_failed, {slopes}, {intercepts}\n"
+            "FROM a GROUP BY customer_id, is_failed")
+
+
+MONTHLY_TRENDS_SQL = _trends_sql("reference")
+MONTHLY_TRENDS_FLAT_SQL = _trends_sql("flat")

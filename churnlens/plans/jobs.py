@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from churnlens.operators import customers as cust
 from churnlens.operators import orders as ords
 from churnlens.operators import profile as prof
+from churnlens.operators import quality as qual
+from churnlens.operators import reports as rep
 from churnlens.schema import DEFAULT_AS_OF
 from churnlens.sources.labels import clean_labels, load_labels
 from churnlens.sources.order_log import conform_orders, load_orders, usable_orders
@@ -159,3 +161,83 @@ def training_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def feature_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cust.feature_matrix(training_table(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- reports
+
+def _clean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return clean_labels(load_labels(spark, tables_dir))
+
+
+def monthly_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rep.monthly_cohort_retention(_usable(spark, tables_dir))
+
+
+def monthly_order_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rep.monthly_order_summary(_usable(spark, tables_dir))
+
+
+def failure_rate_by_platform(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rep.failure_rate_by_platform(_usable(spark, tables_dir))
+
+
+def city_daypart_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rep.city_daypart_mix(_usable(spark, tables_dir))
+
+
+def restaurant_loyalty(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rep.restaurant_loyalty(_usable(spark, tables_dir))
+
+
+def promo_return_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rep.promo_return_rate(_usable(spark, tables_dir), _clean(spark, tables_dir))
+
+
+def return_rate_by_order_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rep.return_rate_by_order_count(_usable(spark, tables_dir), _clean(spark, tables_dir))
+
+
+def recency_return_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rep.recency_return_rate(_usable(spark, tables_dir), _clean(spark, tables_dir))
+
+
+def top_customers_by_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rep.top_customers_by_spend(_usable(spark, tables_dir), 100)
+
+
+def recovery_after_failure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rep.recovery_after_failure(_usable(spark, tables_dir))
+
+
+def inter_order_gap_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rep.inter_order_gap_histogram(_usable(spark, tables_dir))
+
+
+def hour_of_day_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rep.hour_of_day_profile(_usable(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- data quality
+
+def order_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return qual.order_column_profile(read_table(spark, tables_dir, "order_log"))
+
+
+def order_log_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return qual.order_log_quarantine(load_orders(spark, tables_dir, nan_as_null=False))
+
+
+def order_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return qual.order_dedup(load_orders(spark, tables_dir, nan_as_null=False))
+
+
+def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return qual.late_arrivals(load_orders(spark, tables_dir, nan_as_null=False))
+
+
+def label_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return qual.label_coverage(_usable(spark, tables_dir), load_labels(spark, tables_dir))
+
+
+def label_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return qual.label_balance(rep.labelled_population(_usable(spark, tables_dir), _clean(spark, tables_dir)))

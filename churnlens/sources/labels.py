@@ -62,3 +62,13 @@ def label_quarantine(labels: DataFrame) -> DataFrame:
         "customer_id", F.col("values").alias("label_values"),
         F.when(F.col("has_invalid") == 1, F.lit("invalid_value"))
          .otherwise(F.lit("conflicting_values")).alias("reason"))
+
+
+LABEL_INGEST_SQL = """
+SELECT customer_id, CAST(min(is_returning_customer) AS INTEGER) AS is_returning_customer
+FROM returning_labels
+WHERE customer_id IS NOT NULL
+GROUP BY customer_id
+HAVING min(is_returning_customer) = max(is_returning_customer)
+   AND count(*) FILTER (WHERE is_returning_customer IS NULL OR is_returning_customer NOT IN (0, 1)) = 0
+"""

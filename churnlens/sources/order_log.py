@@ -25,13 +25,14 @@ class OrderSchemaError(ValueError):
     """The order input lacks a required column or has one of the wrong type."""
 
 
-def conform_orders(df: DataFrame, require_loaded_at: bool = True) -> DataFrame:
+def conform_orders(df: DataFrame, require_loaded_at: bool = True, nan_as_null: bool = True) -> DataFrame:
     """Bind the order columns by name, check their types and fix the schema.
 
     Columns are looked up by name (never by position); other columns are
     dropped. NaN in the three money columns becomes NULL, every other value is
     kept. A missing column, or one whose type cannot hold the values, raises
     ``OrderSchemaError`` naming the column before any data is read.
+    ``nan_as_null=False`` keeps NaN, for checks that report the landed values.
     """
     fields = {f.name: f.dataType for f in df.schema.fields}
     out = []
@@ -46,7 +47,7 @@ def conform_orders(df: DataFrame, require_loaded_at: bool = True) -> DataFrame:
             raise OrderSchemaError(
                 f"order column '{name}' has type {have.simpleString()}, expected {want.simpleString()}")
         c = F.col(name).cast(want)
-        if name in MONEY_COLUMNS:
+        if name in MONEY_COLUMNS and nan_as_null:
             c = nan_to_null(c)
         out.append(c.alias(name))
     return df.select(*out)
@@ -77,11 +78,22 @@ def read_order_csv(spark: SparkSession, path: str) -> DataFrame:
     return conform_orders(raw.select(*casts))
 
 
-def load_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+def load_orders(spark: SparkSession, tables_dir: str, nan_as_null: bool = True) -> DataFrame:
     """The ``order_log`` table of a data folder in its fixed schema."""
-    return read_order_log(spark, table_path(tables_dir, "order_log"))
+    raw = spark.read.parquet(table_path(tables_dir, "order_log"))
+    return conform_orders(raw, nan_as_null=nan_as_null)
 
 
 def usable_orders(orders: DataFrame) -> DataFrame:
     """Rows with a known customer and status 0 or 1; repeats are kept."""
     return orders.where(is_usable())
+
+
+ORDER_SCAN_SQL = """
+SELECT customer_id, order_date, order_hour, is_failed,
+       CASE WHEN isnan(voucher_amount) THEN NULL ELSE voucher_amount END AS voucher_amount,
+       CASE WHEN isnan(delivery_fee) THEN NULL ELSE delivery_fee END AS delivery_fee,
+       CASE WHEN isnan(amount_paid) THEN NULL ELSE amount_paid END AS amount_paid,
+       restaurant_id, payment_id, city_id, platform_id, loaded_at
+FROM order_log
+"""
