@@ -13,11 +13,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from churnlens.operators import customers as cust
+from churnlens.operators import metrics as met
 from churnlens.operators import orders as ords
 from churnlens.operators import profile as prof
 from churnlens.operators import quality as qual
 from churnlens.operators import reports as rep
-from churnlens.schema import DEFAULT_AS_OF
+from churnlens.operators import sampling as samp
+from churnlens.schema import DEFAULT_AS_OF, LABEL_COLUMN
 from churnlens.sources.labels import clean_labels, load_labels
 from churnlens.sources.order_log import conform_orders, load_orders, usable_orders
 from churnlens.sources.tables import read_table
@@ -241,3 +243,52 @@ def label_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def label_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return qual.label_balance(rep.labelled_population(_usable(spark, tables_dir), _clean(spark, tables_dir)))
+
+
+# ---------------------------------------------------------------- sampling
+
+def _population(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rep.labelled_population(_usable(spark, tables_dir), _clean(spark, tables_dir))
+
+
+def train_test_split(spark: SparkSession, tables_dir: str, train_size: float = 0.7,
+                     seed: int = 42) -> DataFrame:
+    return samp.train_test_split(_population(spark, tables_dir), train_size, seed)
+
+
+def oversample(spark: SparkSession, tables_dir: str, seed: int = 0) -> DataFrame:
+    return samp.oversample_copies(_population(spark, tables_dir), seed) \
+        .select("customer_id", LABEL_COLUMN, "copies")
+
+
+def undersample(spark: SparkSession, tables_dir: str, seed: int = 0) -> DataFrame:
+    return samp.undersample(_population(spark, tables_dir), seed).select("customer_id", LABEL_COLUMN)
+
+
+def stratified_folds(spark: SparkSession, tables_dir: str, n_splits: int = 5, n_repeats: int = 3,
+                     seed: int = 1) -> DataFrame:
+    return samp.stratified_folds(_population(spark, tables_dir), n_splits, n_repeats, seed)
+
+
+def balanced_fold_counts(spark: SparkSession, tables_dir: str, imbalance: str = "oversampling") -> DataFrame:
+    folds = stratified_folds(spark, tables_dir)
+    return samp.balanced_fold_counts(folds, imbalance)
+
+
+# ---------------------------------------------------------------- metrics
+
+def _rule_scored(spark: SparkSession, tables_dir: str) -> DataFrame:
+    usable = _usable(spark, tables_dir)
+    return met.recency_rule_prediction(usable, rep.labelled_population(usable, _clean(spark, tables_dir)))
+
+
+def binary_f1(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return met.binary_f1(_rule_scored(spark, tables_dir))
+
+
+def classification_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return met.classification_report(_rule_scored(spark, tables_dir))
+
+
+def confusion_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return met.confusion_matrix(_rule_scored(spark, tables_dir))
