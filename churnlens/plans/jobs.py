@@ -19,7 +19,10 @@ from churnlens.operators import profile as prof
 from churnlens.operators import quality as qual
 from churnlens.operators import reports as rep
 from churnlens.operators import sampling as samp
+from churnlens.plans import training as tr
 from churnlens.schema import DEFAULT_AS_OF, LABEL_COLUMN
+from churnlens.session import scratch_dir
+from churnlens.sources.holdout import read_holdout, write_holdout
 from churnlens.sources.labels import clean_labels, load_labels
 from churnlens.sources.order_log import conform_orders, load_orders, usable_orders
 from churnlens.sources.tables import read_table
@@ -292,3 +295,60 @@ def classification_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def confusion_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return met.confusion_matrix(_rule_scored(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- model
+
+def forest_predictions(spark: SparkSession, tables_dir: str, max_depth: int = 20, n_estimators: int = 100,
+                       imbalance: str = "oversampling", seed: int = 0) -> DataFrame:
+    """Balanced forest fitted on the training customers, applied to the test
+    customers."""
+    return tr.forest_predictions(load_orders(spark, tables_dir), load_labels(spark, tables_dir),
+                                 tr.ForestParams(max_depth, n_estimators, seed=seed), imbalance)
+
+
+def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty most important model features of the default forest."""
+    return tr.feature_importance(load_orders(spark, tables_dir), load_labels(spark, tables_dir))
+
+
+def model_save_load(spark: SparkSession, tables_dir: str, model_root: str | None = None,
+                    model_name: str = "random_forest") -> DataFrame:
+    """Predictions of a fitted forest before saving and after reloading it."""
+    root = model_root or scratch_dir(spark, "models")
+    return tr.model_save_load(load_orders(spark, tables_dir), load_labels(spark, tables_dir), root, model_name)
+
+
+def grid_search_scores(spark: SparkSession, tables_dir: str, max_depths=tr.DEFAULT_MAX_DEPTHS,
+                       n_estimators=tr.DEFAULT_N_ESTIMATORS, imbalance: str = "oversampling",
+                       parallelism: int = 4) -> DataFrame:
+    """Cross-validated class-1 F1 of every grid candidate on the training
+    customers (5 stratified folds x 3 repeats), ranked."""
+    orders, labels = load_orders(spark, tables_dir), load_labels(spark, tables_dir)
+    matrix = tr.labelled_features(usable_orders(orders), labels, prof.calendar_origin(orders))
+    train, _ = tr.split_features(tr.reliable_checkpoint(matrix))
+    return tr.grid_search(train, max_depths, n_estimators, imbalance, parallelism=parallelism)
+
+
+def train_and_evaluate(spark: SparkSession, tables_dir: str, model_name: str = "random_forest",
+                       imbalance: str = "oversampling", max_depths=tr.DEFAULT_MAX_DEPTHS,
+                       n_estimators=tr.DEFAULT_N_ESTIMATORS, model_root: str | None = None,
+                       holdout_root: str | None = None, parallelism: int = 4) -> DataFrame:
+    """The training entry point; returns the hold-out report of the saved model."""
+    tr._validate(imbalance, model_name, need_name=True)
+    run = scratch_dir(spark, "training")
+    return tr.train_and_evaluate(load_orders(spark, tables_dir), load_labels(spark, tables_dir),
+                                 model_root or f"{run}/models", holdout_root or f"{run}/holdout",
+                                 model_name, imbalance, max_depths, n_estimators,
+                                 parallelism=parallelism)
+
+
+def holdout_roundtrip(spark: SparkSession, tables_dir: str, holdout_root: str | None = None) -> DataFrame:
+    """Write the test customers' features and labels as headed CSV folders
+    keyed by customer, and read them back joined on the key."""
+    orders, labels = load_orders(spark, tables_dir), load_labels(spark, tables_dir)
+    matrix = tr.labelled_features(usable_orders(orders), labels, prof.calendar_origin(orders))
+    _, test = tr.split_features(matrix)
+    root = holdout_root or scratch_dir(spark, "holdout")
+    write_holdout(test, root)
+    return read_holdout(spark, root)

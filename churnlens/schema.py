@@ -111,3 +111,31 @@ def model_feature_columns() -> list[str]:
     its key and four dates)."""
     dates = {t.format(s=s) for t in DATE_TEMPLATES for s in STATUSES.values()}
     return [c for c in customer_feature_columns()[1:] if c not in dates]
+
+
+# Templates of the whole-number features; every other model input is DOUBLE.
+LONG_TEMPLATES = {
+    "number_of_{s}_order",
+    "total_free_delivery_{s}_order", "total_promo_{s}_order", "total_breakfast_{s}_order",
+    "total_lunch_{s}_order", "total_dinner_{s}_order", "total_supper_{s}_order",
+    "number_distinct_restaurant_id_{s}_order", "most_favourite_restaurant_id_{s}_order",
+    "number_distinct_payment_id_{s}_order", "most_favourite_payment_id_{s}_order",
+    "number_distinct_city_id_{s}_order", "most_favourite_city_id_{s}_order",
+    "number_distinct_platform_id_{s}_order", "most_favourite_platform_id_{s}_order",
+    "days_since_last_{s}_order", "days_days_between_first_last_{s}_order",
+}
+
+
+def feature_type(name: str) -> T.DataType:
+    """Spark type of a customer-table column."""
+    for s in STATUSES.values():
+        for t in PROFILE_FEATURE_TEMPLATES:
+            if t.format(s=s) == name:
+                if t in DATE_TEMPLATES:
+                    return T.DateType()
+                return T.LongType() if t in LONG_TEMPLATES else T.DoubleType()
+    if name == "customer_id":
+        return T.StringType()
+    if name == LABEL_COLUMN:
+        return T.IntegerType()
+    raise KeyError(name)
