@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from churnlens.operators import customers as cust
 from churnlens.operators import metrics as met
@@ -22,6 +23,8 @@ from churnlens.operators import sampling as samp
 from churnlens.plans import training as tr
 from churnlens.schema import DEFAULT_AS_OF, LABEL_COLUMN
 from churnlens.session import scratch_dir
+from churnlens.operators.upsert import ProfileTable
+from churnlens.sources import export_csv
 from churnlens.sources.holdout import read_holdout, write_holdout
 from churnlens.sources.labels import clean_labels, load_labels
 from churnlens.sources.order_log import conform_orders, load_orders, usable_orders
@@ -352,3 +355,38 @@ def holdout_roundtrip(spark: SparkSession, tables_dir: str, holdout_root: str |
     root = holdout_root or scratch_dir(spark, "holdout")
     write_holdout(test, root)
     return read_holdout(spark, root)
+
+
+# ---------------------------------------------------------------- CSV exports
+
+def _export_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "order_export_lines")
+
+
+def order_csv_ingest(spark: SparkSession, tables_dir: str, output_root: str | None = None) -> DataFrame:
+    """Parse every export file by its header into typed orders; the typed
+    table and the quarantine of malformed lines are written under
+    ``output_root`` and the typed table is returned."""
+    root = output_root or scratch_dir(spark, "csv-ingest")
+    parsed = export_csv.parse_export_lines(_export_lines(spark, tables_dir))
+    parsed = tr.reliable_checkpoint(parsed)
+    export_csv.export_quarantine(parsed).write.mode("overwrite").parquet(f"{root}/quarantine")
+    export_csv.export_orders(parsed).write.mode("overwrite").parquet(f"{root}/orders")
+    return spark.read.parquet(f"{root}/orders")
+
+
+def export_file_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return export_csv.export_file_summary(_export_lines(spark, tables_dir))
+
+
+def profile_upsert(spark: SparkSession, tables_dir: str, table_root: str | None = None) -> DataFrame:
+    """Start the per-customer status totals from the order log, then merge
+    the export files into them one file per merge, in file-name order."""
+    table = ProfileTable(spark, table_root or scratch_dir(spark, "profile-table"))
+    table.initialise(load_orders(spark, tables_dir))
+    lines = _export_lines(spark, tables_dir)
+    parsed = tr.reliable_checkpoint(export_csv.export_orders(export_csv.parse_export_lines(lines)))
+    files = sorted(r["file_name"] for r in lines.select("file_name").distinct().collect())
+    for name in files:
+        table.merge_file(name, parsed.where(F.col("file_name") == name))
+    return table.read()
