@@ -98,21 +98,19 @@ def base_aggregates(usable: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------
 # Histogram-based statistics: exact medians, distinct counts, favourites
 
-# Each measure a histogram can be built over, as a BIGINT expression.
-_MEASURES: dict[str, Column] = {
-    "restaurant_id": F.col("restaurant_id"),
-    "payment_id": F.col("payment_id"),
-    "city_id": F.col("city_id"),
-    "platform_id": F.col("platform_id"),
-    "order_hour": F.col("order_hour").cast("long"),
-    "order_day": epoch_days("order_date"),
-}
+def _measure(name: str) -> Column:
+    """A measure a histogram can be built over, as a BIGINT expression."""
+    if name == "order_hour":
+        return F.col("order_hour").cast("long")
+    if name == "order_day":
+        return epoch_days("order_date")
+    return F.col(name)
 
 
 def value_histogram(usable: DataFrame, measures: list[str]) -> DataFrame:
     """``(customer_id, is_failed, measure, value, n)``: how many of a profile's
     rows carry each non-null value of each measure."""
-    pairs = F.array(*[F.struct(F.lit(m).alias("measure"), _MEASURES[m].alias("value"))
+    pairs = F.array(*[F.struct(F.lit(m).alias("measure"), _measure(m).alias("value"))
                       for m in measures])
     return (usable.select(*K, F.inline(pairs))
             .where(F.col("value").isNotNull())

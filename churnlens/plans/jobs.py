@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnlens.operators import approx
 from churnlens.operators import customers as cust
 from churnlens.operators import metrics as met
 from churnlens.operators import orders as ords
@@ -390,3 +391,25 @@ def profile_upsert(spark: SparkSession, tables_dir: str, table_root: str | None
     for name in files:
         table.merge_file(name, parsed.where(F.col("file_name") == name))
     return table.read()
+
+
+# ---------------------------------------------------------------- approximate
+
+def approx_monthly_active_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_monthly_active_customers(_usable(spark, tables_dir))
+
+
+def approx_spend_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_spend_quantiles(_usable(spark, tables_dir))
+
+
+def approx_restaurant_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_restaurant_reach(_usable(spark, tables_dir))
+
+
+def approx_heavy_restaurants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_heavy_restaurants(_usable(spark, tables_dir))
+
+
+def approx_distinct_restaurants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_distinct_restaurants(_usable(spark, tables_dir))
