@@ -152,22 +152,36 @@ def value_statistics(usable: DataFrame, measures: list[str]) -> DataFrame:
     return stats.groupBy(*K).agg(*cols)
 
 
+def _time_columns(stats: DataFrame) -> list[Column]:
+    return [_zero(F.col("order_hour__median")).alias("median_order_hour"),
+            _zero(F.col("order_day__median") * 86400.0).alias("median_order_timestamp")]
+
+
+def _id_columns(stats: DataFrame) -> list[Column]:
+    cols = []
+    for m in ID_COLUMNS:
+        cols += [_zero(F.col(f"{m}__distinct"), "long").alias(f"number_distinct_{m}"),
+                 _zero(F.col(f"{m}__mode"), "long").alias(f"most_favourite_{m}")]
+    return cols
+
+
 def hour_medians_and_time(usable: DataFrame) -> DataFrame:
+    """Exact medians of the hour and of the order time (epoch seconds)."""
     stats = value_statistics(usable, ["order_hour", "order_day"])
-    return stats.select(
-        *K,
-        _zero(F.col("order_hour__median")).alias("median_order_hour"),
-        _zero(F.col("order_day__median") * 86400.0).alias("median_order_timestamp"))
+    return stats.select(*K, *_time_columns(stats))
 
 
 def id_statistics(usable: DataFrame) -> DataFrame:
     """Exact distinct count and favourite of each id, 0 when all are null."""
     stats = value_statistics(usable, ID_COLUMNS)
-    cols = []
-    for m in ID_COLUMNS:
-        cols += [_zero(F.col(f"{m}__distinct"), "long").alias(f"number_distinct_{m}"),
-                 _zero(F.col(f"{m}__mode"), "long").alias(f"most_favourite_{m}")]
-    return stats.select(*K, *cols)
+    return stats.select(*K, *_id_columns(stats))
+
+
+def histogram_features(usable: DataFrame) -> DataFrame:
+    """Medians, distinct counts and favourites from one shared histogram, so
+    the profile needs a single scan and shuffle for all six measures."""
+    stats = value_statistics(usable, ["order_hour", "order_day", *ID_COLUMNS])
+    return stats.select(*K, *_time_columns(stats), *_id_columns(stats))
 
 
 # --------------------------------------------------------------------------
@@ -266,14 +280,13 @@ def status_profile(usable: DataFrame, origin_month: dt.date | None,
     negative recency, as the caller decides the history.
     """
     base = base_aggregates(usable)
-    times = hour_medians_and_time(usable)
-    ids = id_statistics(usable)
+    histograms = histogram_features(usable)
     if origin_month is None:
         trends = usable.select(*K).where(F.lit(False)).select(
             *K, *[F.lit(None).cast("double").alias(c) for c in TREND_COLUMNS])
     else:
         trends = monthly_trends(monthly_activity(usable, origin_month), single_month)
-    joined = (base.join(times, K, "left").join(ids, K, "left").join(trends, K, "left"))
+    joined = base.join(histograms, K, "left").join(trends, K, "left")
     recency = F.datediff(F.lit(as_of), F.col("last_order")).cast("long")
     span = F.datediff("last_order", "first_order").cast("long")
     cols = []
