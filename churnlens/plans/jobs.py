@@ -21,6 +21,7 @@ from churnlens.operators import profile as prof
 from churnlens.operators import quality as qual
 from churnlens.operators import reports as rep
 from churnlens.operators import sampling as samp
+from churnlens.operators import segments as seg
 from churnlens.plans import training as tr
 from churnlens.schema import DEFAULT_AS_OF, LABEL_COLUMN
 from churnlens.session import scratch_dir
@@ -413,3 +414,15 @@ def approx_heavy_restaurants(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_distinct_restaurants(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx.approx_distinct_restaurants(_usable(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- segments
+
+def customer_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recency / frequency / spend quintile scores per customer."""
+    return seg.customer_segments(_usable(spark, tables_dir))
+
+
+def segment_return_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Return rate of labelled customers per RFM segment."""
+    return seg.segment_return_rates(customer_segments(spark, tables_dir), _clean(spark, tables_dir))

@@ -68,3 +68,20 @@ def test_small_grid_ranks_candidates(spark, small):
     scores = tr.grid_search(train, (3, 40), (5,), n_splits=2, n_repeats=1, parallelism=2).collect()
     by_depth = {r["max_depth"]: r for r in scores}
     assert by_depth[40]["depth_used"] == 30 and sorted(r["rank"] for r in scores) == [1, 2]
+
+
+def test_forest_learns_a_planted_label(spark, small):
+    """The label is a rule of two features (enough orders and recent), so a
+    forest that learns at all must predict held-out customers well."""
+    orders, labels = small
+    from churnlens.operators.profile import calendar_origin
+    from churnlens.operators.customers import build_customer_features
+    from churnlens.sources.order_log import usable_orders
+    features = build_customer_features(usable_orders(orders), calendar_origin(orders))
+    planted = features.select(
+        "customer_id",
+        ((F.col("number_of_success_order") >= 3) & (F.col("days_since_last_success_order") <= 365))
+        .cast("int").alias("is_returning_customer"))
+    scored = tr.forest_predictions(orders, planted, tr.ForestParams(8, 30)).toPandas()
+    accuracy = (scored.prediction == scored.is_returning_customer).mean()
+    assert len(scored) > 200 and accuracy > 0.9

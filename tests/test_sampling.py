@@ -67,3 +67,16 @@ def test_round_training_never_holds_its_validation_fold(spark):
     for r in counts:
         same_round = [x for x in counts if x["repeat"] == r["repeat"] and x["fold"] == r["fold"]]
         assert len({x["train_rows"] for x in same_round}) == 1
+
+
+def test_segment_scores_follow_the_measures(spark, sf0001):
+    from churnlens.plans import jobs
+    seg = jobs.customer_segments(spark, sf0001).toPandas()
+    assert seg.customer_id.is_unique and seg.r_score.between(1, 5).all()
+    for measure, score in (("frequency", "f_score"), ("monetary", "m_score")):
+        ordered = seg.sort_values(measure)
+        assert ordered[score].is_monotonic_increasing
+    dated = seg[seg.recency_days.notna()].sort_values("recency_days")
+    assert dated.r_score.is_monotonic_decreasing
+    counts = seg.m_score.value_counts()
+    assert counts.max() <= 2.5 * counts.min()
