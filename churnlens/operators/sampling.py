@@ -43,8 +43,14 @@ def hash_rank(df: DataFrame, key: str, salt: str, by: tuple[str, ...] = (),
         total_rows = df.count()
     bits = _bucket_bits(total_rows)
     h = row_hash(salt, key, by)
-    bucket = F.shiftrightunsigned(h, 64 - bits) if bits else F.lit(0).cast("long")
-    keyed = df.withColumn("_h", h).withColumn("_bucket", bucket)
+    # Flipping the sign bit makes signed order of _h the unsigned order of h,
+    # the order in which the buckets (top bits of h) follow each other.
+    keyed = df.withColumn("_h", h.bitwiseXOR(F.lit(-(1 << 63))))
+    if bits == 0:
+        # One bucket of at most ROWS_PER_BUCKET rows: rank it directly.
+        within = Window.partitionBy(*by).orderBy("_h", key)
+        return keyed.withColumn("_rank", F.row_number().over(within).cast("long")).drop("_h")
+    keyed = keyed.withColumn("_bucket", F.shiftrightunsigned(h, 64 - bits))
     counts = keyed.groupBy(*by, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*by, "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))

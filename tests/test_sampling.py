@@ -80,3 +80,11 @@ def test_segment_scores_follow_the_measures(spark, sf0001):
     assert dated.r_score.is_monotonic_decreasing
     counts = seg.m_score.value_counts()
     assert counts.max() <= 2.5 * counts.min()
+
+
+def test_bucketed_rank_equals_plain_rank(spark, monkeypatch):
+    pop = _population(spark, 500, 120)
+    plain = {r["customer_id"]: r["_rank"] for r in samp.hash_rank(pop, "customer_id", "s", ("is_returning_customer",)).collect()}
+    monkeypatch.setattr(samp, "ROWS_PER_BUCKET", 16)
+    bucketed = {r["customer_id"]: r["_rank"] for r in samp.hash_rank(pop, "customer_id", "s", ("is_returning_customer",)).collect()}
+    assert plain == bucketed
