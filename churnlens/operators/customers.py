@@ -15,8 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnlens.operators.profile import (
-    K, PROFILE_COLUMNS, base_aggregates, id_statistics, monthly_activity, monthly_trends,
-    status_profile, value_statistics,
+    K, PROFILE_COLUMNS, base_aggregates, id_statistics, status_profile, value_statistics,
 )
 from churnlens.schema import (
     ABSENT_SENTINEL, DATE_TEMPLATES, DEFAULT_AS_OF, ID_COLUMNS, LABEL_COLUMN,
@@ -188,10 +187,6 @@ def feature_matrix(training: DataFrame) -> DataFrame:
     return training.select("customer_id", *model_feature_columns(), LABEL_COLUMN)
 
 
-def monthly_trend_table(usable: DataFrame, origin_month: dt.date, single_month: str) -> DataFrame:
-    return monthly_trends(monthly_activity(usable, origin_month), single_month)
-
-
 # --------------------------------------------------------------------------
 # Reference SQL (DuckDB) for the exact per-profile results.
 

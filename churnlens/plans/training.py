@@ -46,6 +46,8 @@ MLLIB_MAX_DEPTH = 30
 DEFAULT_MAX_DEPTHS = (50, 60, 70, 80)
 DEFAULT_N_ESTIMATORS = (300, 400, 500)
 IMBALANCE_METHODS = ("oversampling", "undersampling")
+# Training rows per partition of a forest's input.
+ROWS_PER_FIT_PARTITION = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -84,7 +86,7 @@ def forest_pipeline(params: ForestParams) -> Pipeline:
     forest = RandomForestClassifier(
         featuresCol="features", labelCol="label", maxDepth=params.depth_used,
         numTrees=params.n_estimators, maxBins=params.max_bins, seed=params.seed,
-        impurity="gini", featureSubsetStrategy="sqrt", maxMemoryInMB=512,
+        impurity="gini", featureSubsetStrategy="sqrt",
         # Deep trees: keep each row's node id instead of shipping every tree
         # to the executors at each level.
         cacheNodeIds=True)
@@ -92,13 +94,20 @@ def forest_pipeline(params: ForestParams) -> Pipeline:
 
 
 def fit_forest(training_rows: DataFrame, params: ForestParams) -> PipelineModel:
-    """Fit on rows holding the 76 features and ``is_returning_customer``.
-
-    The forest reads its input several times (split finding, bagging), so
-    the input is persisted for the duration of the fit.
+    """Fit on rows holding ``customer_id``, the 76 features and the label.
+
+    The forest keeps a full split histogram for every open node in every
+    task, so small inputs are packed into few partitions (one per
+    ROWS_PER_FIT_PARTITION rows). The rows are hash-partitioned and sorted by
+    customer, because MLlib draws each row's bootstrap weights in row order:
+    a fixed order makes a rerun with the same seed give the same forest. The
+    input is persisted, since the forest reads it several times.
     """
-    data = training_rows.withColumn("label", F.col(LABEL_COLUMN).cast("double")) \
-        .persist(StorageLevel.MEMORY_AND_DISK)
+    labelled = training_rows.withColumn("label", F.col(LABEL_COLUMN).cast("double"))
+    rows = labelled.count()
+    parts = max(1, math.ceil(rows / ROWS_PER_FIT_PARTITION))
+    data = (labelled.repartition(parts, "customer_id").sortWithinPartitions("customer_id")
+            .persist(StorageLevel.MEMORY_AND_DISK))
     try:
         return forest_pipeline(params).fit(data)
     finally:

@@ -85,3 +85,10 @@ def test_forest_learns_a_planted_label(spark, small):
     scored = tr.forest_predictions(orders, planted, tr.ForestParams(8, 30)).toPandas()
     accuracy = (scored.prediction == scored.is_returning_customer).mean()
     assert len(scored) > 200 and accuracy > 0.9
+
+
+def test_rerun_gives_identical_predictions(spark, small):
+    orders, labels = small
+    first = tr.forest_predictions(orders, labels, tr.ForestParams(6, 12, seed=7)).collect()
+    again = tr.forest_predictions(orders.repartition(5), labels, tr.ForestParams(6, 12, seed=7)).collect()
+    assert sorted(map(tuple, first)) == sorted(map(tuple, again))
