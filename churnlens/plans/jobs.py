@@ -28,7 +28,7 @@ from churnlens.session import scratch_dir
 from churnlens.operators.upsert import ProfileTable
 from churnlens.sources import export_csv
 from churnlens.sources.holdout import read_holdout, write_holdout
-from churnlens.sources.labels import clean_labels, load_labels
+from churnlens.sources.labels import clean_labels, label_quarantine, load_labels
 from churnlens.sources.order_log import conform_orders, load_orders, usable_orders
 from churnlens.sources.tables import read_table
 
@@ -48,9 +48,15 @@ def order_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return conform_orders(read_table(spark, tables_dir, "order_log"))
 
 
-def label_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One clean label per customer (conflicting customers quarantined)."""
-    return clean_labels(load_labels(spark, tables_dir))
+def label_ingest(spark: SparkSession, tables_dir: str, output_root: str | None = None) -> DataFrame:
+    """Validate the labels: the clean table (one label per customer) and the
+    quarantine of customers with conflicting or invalid values are written
+    under ``output_root``; the clean table is returned."""
+    root = output_root or scratch_dir(spark, "labels")
+    labels = load_labels(spark, tables_dir)
+    label_quarantine(labels).write.mode("overwrite").parquet(f"{root}/quarantine")
+    clean_labels(labels).write.mode("overwrite").parquet(f"{root}/clean")
+    return spark.read.parquet(f"{root}/clean")
 
 
 # ---------------------------------------------------------------- per order
@@ -162,11 +168,11 @@ def customer_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def label_join(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cust.label_join(_usable(spark, tables_dir), label_ingest(spark, tables_dir))
+    return cust.label_join(_usable(spark, tables_dir), clean_labels(load_labels(spark, tables_dir)))
 
 
 def training_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cust.training_table(customer_features(spark, tables_dir), label_ingest(spark, tables_dir))
+    return cust.training_table(customer_features(spark, tables_dir), clean_labels(load_labels(spark, tables_dir)))
 
 
 def feature_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -233,12 +239,21 @@ def order_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return qual.order_column_profile(read_table(spark, tables_dir, "order_log"))
 
 
-def order_log_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return qual.order_log_quarantine(load_orders(spark, tables_dir, nan_as_null=False))
+def _written(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def order_log_quarantine(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
+    """Write (and return) the rows no feature can use, with the reason."""
+    path = output_path or f"{scratch_dir(spark, 'order-quarantine')}/quarantine"
+    return _written(spark, qual.order_log_quarantine(load_orders(spark, tables_dir, nan_as_null=False)), path)
 
 
-def order_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return qual.order_dedup(load_orders(spark, tables_dir, nan_as_null=False))
+def order_dedup(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
+    """Write (and return) the order log with exact repeats collapsed."""
+    path = output_path or f"{scratch_dir(spark, 'order-dedup')}/orders"
+    return _written(spark, qual.order_dedup(load_orders(spark, tables_dir, nan_as_null=False)), path)
 
 
 def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
