@@ -46,8 +46,9 @@ MLLIB_MAX_DEPTH = 30
 DEFAULT_MAX_DEPTHS = (50, 60, 70, 80)
 DEFAULT_N_ESTIMATORS = (300, 400, 500)
 IMBALANCE_METHODS = ("oversampling", "undersampling")
-# Training rows per partition of a forest's input.
-ROWS_PER_FIT_PARTITION = 1_000_000
+# Training rows per partition of a forest's input (up to the cluster's
+# default parallelism).
+ROWS_PER_FIT_PARTITION = 20_000
 
 
 @dataclass(frozen=True)
@@ -97,15 +98,18 @@ def fit_forest(training_rows: DataFrame, params: ForestParams) -> PipelineModel:
     """Fit on rows holding ``customer_id``, the 76 features and the label.
 
     The forest keeps a full split histogram for every open node in every
-    task, so small inputs are packed into few partitions (one per
-    ROWS_PER_FIT_PARTITION rows). The rows are hash-partitioned and sorted by
-    customer, because MLlib draws each row's bootstrap weights in row order:
-    a fixed order makes a rerun with the same seed give the same forest. The
-    input is persisted, since the forest reads it several times.
+    task, so small inputs are packed into few partitions: one per
+    ROWS_PER_FIT_PARTITION rows, at most the default parallelism (on a
+    cluster, all cores work on large inputs). The rows are hash-partitioned
+    and sorted by customer, because MLlib draws each row's bootstrap weights
+    in row order: a fixed order makes a rerun with the same seed on the same
+    cluster give the same forest. The input is persisted, since the forest
+    reads it several times.
     """
     labelled = training_rows.withColumn("label", F.col(LABEL_COLUMN).cast("double"))
     rows = labelled.count()
-    parts = max(1, math.ceil(rows / ROWS_PER_FIT_PARTITION))
+    cores = training_rows.sparkSession.sparkContext.defaultParallelism
+    parts = max(1, min(cores, math.ceil(rows / ROWS_PER_FIT_PARTITION)))
     data = (labelled.repartition(parts, "customer_id").sortWithinPartitions("customer_id")
             .persist(StorageLevel.MEMORY_AND_DISK))
     try:
