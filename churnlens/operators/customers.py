@@ -158,7 +158,7 @@ def customer_features(profile: DataFrame) -> DataFrame:
 
 def build_customer_features(usable: DataFrame, origin_month: dt.date | None,
                             as_of: dt.date = DEFAULT_AS_OF,
-                            single_month: str = "reference") -> DataFrame:
+                            single_month: str = "halved") -> DataFrame:
     """Usable orders -> the 81-column customer table."""
     return customer_features(status_profile(usable, origin_month, as_of, single_month))
 
@@ -188,7 +188,7 @@ def feature_matrix(training: DataFrame) -> DataFrame:
 
 
 # --------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the exact per-profile results.
+# Plain-SQL statements of the exact per-profile results (DuckDB).
 
 USABLE_ORDERS_CTE = """
 usable AS (

@@ -230,17 +230,19 @@ def monthly_series(activity: DataFrame) -> DataFrame:
     return activity.groupBy(*K).agg(F.sort_array(F.collect_list(item)).alias("months"))
 
 
-def monthly_trends(activity: DataFrame, single_month: str = "reference") -> DataFrame:
+def monthly_trends(activity: DataFrame, single_month: str = "halved") -> DataFrame:
     """Least-squares line of each monthly measure on the month number.
 
     With ``n`` active months, slope = (n Sxy - Sx Sy) / (n Sxx - Sx^2) and
     intercept = (Sy - slope Sx) / n, from sums that aggregate partially. A
-    single active month (x, y) has no unique line: ``single_month="reference"``
-    gives slope y / (2x) and intercept y / 2 (the minimum-norm solution of the
-    two-parameter fit), ``"flat"`` gives slope 0 and intercept y.
+    single active month (x, y) has no unique line: ``single_month="halved"``
+    gives slope y / (2x) and intercept y / 2, half of y to each term (the
+    minimum-norm least-squares answer once both columns are scaled to unit
+    length, as common polynomial-fit routines return); ``"flat"`` gives
+    slope 0 and intercept y.
     """
-    if single_month not in ("reference", "flat"):
-        raise ValueError("single_month must be 'reference' or 'flat'")
+    if single_month not in ("halved", "flat"):
+        raise ValueError("single_month must be 'halved' or 'flat'")
     measures = {"order": F.col("orders").cast("double"),
                 **{m: F.col(m) for m in MONEY_COLUMNS}}
     x = F.col("x").cast("double")
@@ -257,7 +259,7 @@ def monthly_trends(activity: DataFrame, single_month: str = "reference") -> Data
         denom = n * sxx - sx * sx
         fitted_slope = (n * sxy - sx * sy) / F.when(denom != 0, denom)
         fitted_intercept = (sy - fitted_slope * sx) / n
-        if single_month == "reference":
+        if single_month == "halved":
             one_slope, one_intercept = sy / (2.0 * x1), sy / 2.0
         else:
             one_slope, one_intercept = F.lit(0.0), sy
@@ -272,7 +274,7 @@ def monthly_trends(activity: DataFrame, single_month: str = "reference") -> Data
 
 
 def status_profile(usable: DataFrame, origin_month: dt.date | None,
-                   as_of: dt.date = DEFAULT_AS_OF, single_month: str = "reference") -> DataFrame:
+                   as_of: dt.date = DEFAULT_AS_OF, single_month: str = "halved") -> DataFrame:
     """All forty profile columns per ``(customer_id, is_failed)``.
 
     Statistics over no value are 0; recency and span are ABSENT_SENTINEL when
@@ -303,7 +305,7 @@ def status_profile(usable: DataFrame, origin_month: dt.date | None,
 
 
 # --------------------------------------------------------------------------
-# Reference SQL (DuckDB); the trend lines use DuckDB's own regression
+# Plain-SQL statements of the results (DuckDB); the trend lines use DuckDB's own regression
 # aggregates as an independent check of the closed form above.
 
 MONTHLY_ACTIVITY_SQL = """
@@ -325,7 +327,7 @@ FROM u, b GROUP BY customer_id, is_failed, x
 def _trends_sql(single_month: str) -> str:
     measures = {"order": "orders", "voucher_amount": "voucher_amount",
                 "delivery_fee": "delivery_fee", "amount_paid": "amount_paid"}
-    if single_month == "reference":
+    if single_month == "halved":
         one_slope, one_intercept = "sum({y}) / (2.0 * sum(x))", "sum({y}) / 2.0"
     else:
         one_slope, one_intercept = "0.0", "sum({y}) * 1.0"
@@ -340,5 +342,5 @@ def _trends_sql(single_month: str) -> str:
             "FROM a GROUP BY customer_id, is_failed")
 
 
-MONTHLY_TRENDS_SQL = _trends_sql("reference")
+MONTHLY_TRENDS_SQL = _trends_sql("halved")
 MONTHLY_TRENDS_FLAT_SQL = _trends_sql("flat")

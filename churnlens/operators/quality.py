@@ -101,7 +101,7 @@ def label_balance(population: DataFrame) -> DataFrame:
 
 
 # --------------------------------------------------------------------------
-# Reference SQL (DuckDB)
+# Plain-SQL statements of the results (DuckDB)
 
 ORDER_LOG_QUARANTINE_SQL = """
 SELECT *, CASE WHEN customer_id IS NULL THEN 'null_customer' ELSE 'bad_status' END AS reason

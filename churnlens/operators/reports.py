@@ -217,7 +217,7 @@ def inter_order_gap_histogram(usable: DataFrame) -> DataFrame:
 
 
 # --------------------------------------------------------------------------
-# Reference SQL (DuckDB)
+# Plain-SQL statements of the results (DuckDB)
 
 CLEAN_LABELS_CTE = """
 clean AS (

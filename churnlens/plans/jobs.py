@@ -144,7 +144,7 @@ def monthly_series(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def monthly_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return prof.monthly_trends(monthly_activity(spark, tables_dir), "reference")
+    return prof.monthly_trends(monthly_activity(spark, tables_dir), "halved")
 
 
 def monthly_trends_flat(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Comparing a Spark result with DuckDB running reference SQL."""
+"""Comparing a Spark result with DuckDB running the plain-SQL statement of a job."""
 
 from __future__ import annotations
 

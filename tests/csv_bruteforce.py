@@ -1,4 +1,4 @@
-"""A plain-Python, line-at-a-time reference for parsing the CSV exports,
+"""A plain-Python, line-at-a-time brute-force parse of the CSV exports,
 used to check the Spark parser on small inputs."""
 
 from __future__ import annotations

@@ -15,6 +15,7 @@ from churnlens.operators import profile as prof
 from churnlens.schema import ABSENT_SENTINEL
 from churnlens.sources.order_log import OrderSchemaError, conform_orders, usable_orders
 
+# Orders made up for the test.
 ROWS = [
     ("a", "2016-12-01", 5, 0, 0.0, 0.0, 10.0, 7, 1, 1, 1),
     ("a", "2016-12-11", 11, 0, 2.0, 1.0, 20.0, 7, 2, 1, 1),
