@@ -69,10 +69,9 @@ def class_counts(df: DataFrame, label: str = LABEL_COLUMN, by: tuple[str, ...] =
 def train_test_split(population: DataFrame, train_size: float = 0.7, seed: int = 42,
                      key: str = "customer_id") -> DataFrame:
     """Add ``split``: exactly floor(train_size * n) rows 'train', the rest
-    'test'; shuffled by seed, not stratified.
-
-    Only the hash bucket that holds the boundary needs a row-level rank; every
-    other bucket goes wholly to one side.
+    'test'; shuffled by seed, not stratified. Rows are ranked by their hash
+    (within hash buckets, see ``hash_rank``) and the first floor(train_size *
+    n) ranks train.
     """
     if not 0.0 < train_size < 1.0:
         raise ValueError("train_size must lie strictly between 0 and 1")
