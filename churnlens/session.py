@@ -21,7 +21,7 @@ RECOMMENDED_CONF = {
 
 
 def build_session(master: str = "local[*]", app_name: str = "churnlens",
-                  shuffle_partitions: int | None = None, **conf: str) -> SparkSession:
+                  shuffle_partitions: int | None = None, conf: dict[str, str] | None = None) -> SparkSession:
     """Create (or reuse) a session with the recommended settings.
 
     On a cluster pass the master of the cluster and size
@@ -35,8 +35,8 @@ def build_session(master: str = "local[*]", app_name: str = "churnlens",
         shuffle_partitions = os.cpu_count() or 8
     if shuffle_partitions is not None:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-    for key, value in conf.items():
-        builder = builder.config(key.replace("__", "."), value)
+    for key, value in (conf or {}).items():
+        builder = builder.config(key, value)
     return builder.getOrCreate()
 
 
