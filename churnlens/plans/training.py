@@ -46,6 +46,8 @@ MLLIB_MAX_DEPTH = 30
 DEFAULT_MAX_DEPTHS = (50, 60, 70, 80)
 DEFAULT_N_ESTIMATORS = (300, 400, 500)
 IMBALANCE_METHODS = ("oversampling", "undersampling")
+# Heap one concurrent forest fit may need (node histograms and trees).
+FIT_MEMORY_MB = 768
 # Training rows per partition of a forest's input (up to the cluster's
 # default parallelism).
 ROWS_PER_FIT_PARTITION = 20_000
@@ -63,6 +65,30 @@ class ForestParams:
         return min(self.max_depth, MLLIB_MAX_DEPTH)
 
 
+def _memory_mb(text: str) -> int:
+    """Megabytes of a JVM memory setting such as '1g' or '512m'."""
+    text = text.strip().lower()
+    units = {"k": 1 / 1024, "m": 1, "g": 1024, "t": 1024 * 1024}
+    if text and text[-1] in units:
+        return int(float(text[:-1]) * units[text[-1]])
+    return int(text) // (1024 * 1024)
+
+
+def fit_parallelism(spark: SparkSession, requested: int) -> int:
+    """How many forest fits may run at once.
+
+    A fit holds up to MLlib's node-group memory (256 MB) of split histograms
+    per task plus the trees it grows. In local mode every task shares the
+    driver's heap, so concurrency is capped at one fit per FIT_MEMORY_MB of
+    ``spark.driver.memory``; on a cluster the executors carry the tasks and
+    the requested number is used.
+    """
+    if not spark.sparkContext.master.startswith("local"):
+        return max(1, requested)
+    heap = _memory_mb(spark.conf.get("spark.driver.memory", "1g"))
+    return max(1, min(requested, heap // FIT_MEMORY_MB))
+
+
 def _validate(imbalance: str, model_name: str | None = None, need_name: bool = False) -> None:
     if need_name and (model_name is None or not str(model_name).strip()):
         raise ValueError("a model name is required")
@@ -191,7 +217,7 @@ def grid_search(train: DataFrame, max_depths=DEFAULT_MAX_DEPTHS, n_estimators=DE
         f1 = met.binary_f1(scored, label=LABEL_COLUMN).first()["f1"]
         return (depth, trees), f1
 
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+    with ThreadPoolExecutor(max_workers=fit_parallelism(spark, parallelism)) as pool:
         results = list(pool.map(run, tasks))
     scores: dict[tuple[int, int], list[float]] = {}
     for cand, f1 in results:

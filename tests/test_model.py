@@ -92,3 +92,10 @@ def test_rerun_gives_identical_predictions(spark, small):
     first = tr.forest_predictions(orders, labels, tr.ForestParams(6, 12, seed=7)).collect()
     again = tr.forest_predictions(orders.repartition(5), labels, tr.ForestParams(6, 12, seed=7)).collect()
     assert sorted(map(tuple, first)) == sorted(map(tuple, again))
+
+
+def test_fit_parallelism_respects_local_heap(spark):
+    assert tr._memory_mb("1g") == 1024 and tr._memory_mb("512m") == 512
+    heap = tr._memory_mb(spark.conf.get("spark.driver.memory", "1g"))
+    assert tr.fit_parallelism(spark, 64) == max(1, heap // tr.FIT_MEMORY_MB)
+    assert tr.fit_parallelism(spark, 1) == 1
