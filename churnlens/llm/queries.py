@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlens.llm import bpe, exact_dedup, html_text, packing, quality_rules, sharding, simhash, url_filter
+from churnlens.llm import bpe, exact_dedup, html_text, packing, passages, quality_rules, sharding, simhash, url_filter
 from churnlens.llm.frames import cut_lineage
 from churnlens.sources.tables import read_table
 
@@ -35,6 +35,13 @@ def packed_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
                         with_ids=False)
 
 
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the 50-byte strings that earlier ones have."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return (passages.remove_repeats(docs)
+            .select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")))
+
+
 def shuffled_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents in random order over eight shards of equal row counts."""
     dealt = sharding.deal(read_table(spark, tables_dir, "documents").select("doc_id", "text"), shards=8)
