@@ -44,11 +44,14 @@ def mark_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
             .join(F.broadcast(frequent), "text_sha256", "left")
             .withColumn("__text", F.when(F.col("__rows").isNull(), F.col("__text")))
             .withColumn("__spread", F.when(F.col("__rows").isNotNull(), F.xxhash64("text_sha256", doc_id))))
-    group = Window.partitionBy("__text", "__spread").orderBy(F.col(doc_id).asc_nulls_last())
+    # Splitters are sampled keys and pass through the driver, so they hold the
+    # opening of a text and its digest instead of the whole text.
+    rows = (rows.withColumn("__opening", F.substring("__text", 1, 16))
+            .repartitionByRange("__opening", "text_sha256", "__spread"))
+    group = Window.partitionBy("__opening", "text_sha256", "__spread", "__text").orderBy(F.col(doc_id).asc_nulls_last())
     whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     leads = F.row_number().over(group) == 1
-    return (rows.repartitionByRange("__text", "__spread")
-            .withColumns({"__leads": leads, "__least": F.min(doc_id).over(whole), "__size": F.count("*").over(whole)})
+    return (rows.withColumns({"__leads": leads, "__least": F.min(doc_id).over(whole), "__size": F.count("*").over(whole)})
             .withColumn("keep_id", F.when(F.col("__rows").isNull(), F.col("__least")).otherwise(F.col("__first")))
             .withColumn("group_size", F.coalesce("__rows", "__size"))
             .withColumn("kept", F.col("__leads") & F.col(doc_id).eqNullSafe(F.col("keep_id")))
