@@ -26,7 +26,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, LongType, StructType
+from pyspark.sql.types import BinaryType, LongType, StringType, StructType
 
 GRAM = 24
 BATCH_BYTES = 1 << 20
@@ -268,6 +268,12 @@ def _cut_out(texts: pa.Array, ranges: pa.Array) -> pa.Array:
                                      ("kept", pa.binary())]))
 
 
+@F.arrow_udf(StringType())
+def readable(kept: pa.Array) -> pa.Array:
+    """Remaining bytes as text; characters of which only a part is left go."""
+    return pa.array(((data or b"").decode("utf-8", "ignore") for data in kept.to_pylist()), pa.string())
+
+
 def remove_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", length: int = 50,
                    bucket_bytes: int = 8 << 20) -> DataFrame:
     """``docs`` with ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept`` (the remaining bytes).

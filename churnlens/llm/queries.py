@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlens.llm import bpe, exact_dedup, html_text, packing, passages, quality_rules, sharding, simhash, url_filter
+from churnlens.llm import bpe, exact_dedup, html_text, packing, passages, quality_rules, sharding, simhash, toxicity, url_filter
 from churnlens.llm.frames import cut_lineage
 from churnlens.sources.tables import read_table
 
@@ -76,6 +76,15 @@ def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return exact_dedup.mark_duplicates(docs).select("doc_id", *exact_dedup.RESULTS)
 
 
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from the labels of four fifths of the identifiers."""
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 5 == 0
+    labels = read_table(spark, tables_dir, "labels").select("doc_id", "toxic")
+    scored = toxicity.score_toxicity(read_table(spark, tables_dir, "documents"), labels.where(~held_out))
+    return scored.select("doc_id", held_out.alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"), "evidence")
+
+
 def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token count, and hashes of the ids and of the decoded bytes, of every document."""
     ranks = bpe.SparkRanks(spark, bpe.default_vocabulary("byte_bpe_50k.tiktoken"))
