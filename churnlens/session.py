@@ -40,24 +40,31 @@ def build_session(master: str = "local[*]", app_name: str = "churnlens",
     return builder.getOrCreate()
 
 
+_checkpoint_roots: dict[str, str] = {}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     It is read from ``spark.checkpoint.dir`` (or the context's checkpoint
     directory). Only a local-mode session without that setting gets a fresh
     temporary folder of its own; a cluster session without it is an error,
-    since a machine-local folder is not visible to the executors.
+    since a machine-local folder is not visible to the executors. The folder is
+    settled on the first call of an application: Spark makes a new subfolder
+    each time the checkpoint directory is set.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
-        root = tempfile.mkdtemp(prefix="churnlens-")
-    spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+    context = spark.sparkContext
+    if context.applicationId not in _checkpoint_roots:
+        root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+        if not root:
+            if not context.master.startswith("local"):
+                raise RuntimeError(
+                    "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+            root = tempfile.mkdtemp(prefix="churnlens-")
+        if not context.getCheckpointDir():
+            context.setCheckpointDir(root)
+        _checkpoint_roots[context.applicationId] = root.rstrip("/")
+    return _checkpoint_roots[context.applicationId]
 
 
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
