@@ -12,6 +12,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
@@ -20,7 +21,7 @@ from pyspark.sql.types import LongType, StructType
 def permute(table: pa.Table, seed: int) -> pa.Table:
     """One bucket in random order; the same rows give the same order however they arrive."""
     bucket, start = table["__bucket"][0].as_py(), table["__start"][0].as_py()
-    table = table.take(pa.compute.sort_indices(table, [("__order", "ascending"), ("__tie", "ascending")]))
+    table = table.take(pc.sort_indices(table, [("__order", "ascending"), ("__tie", "ascending")]))
     order = np.random.default_rng((seed, bucket)).permutation(table.num_rows)
     place = np.empty(table.num_rows, np.int64)
     place[order] = np.arange(start, start + table.num_rows)
