@@ -135,7 +135,7 @@ def _repeated(values: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 def _shared_grams(docs: DataFrame, length: int, buckets: int) -> DataFrame:
-    """``__key`` of a text and the grams (``shared``) that other texts have too."""
+    """``__key`` of a text and the grams (``shared``) that other texts have too; ``docs`` has key and text."""
     def report(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, batch in enumerate(batches):
             keys = batch.column(0).to_numpy(zero_copy_only=False)
@@ -171,7 +171,7 @@ def _shared_grams(docs: DataFrame, length: int, buckets: int) -> DataFrame:
         parts = [grams[a:b].tobytes() for a, b in zip(start, np.append(start[1:], len(owner)))]
         return pa.table({"__key": pa.array(owner[start], pa.int64()), "shared": pa.array(parts, pa.binary())})
 
-    found = (docs.select("__key", "__text").mapInArrow(report, "bucket long, keys binary, counts binary, grams binary")
+    found = (docs.mapInArrow(report, "bucket long, keys binary, counts binary, grams binary")
              .groupBy("bucket").applyInArrow(share, "__key long, shared binary"))
     return found.groupBy("__key").agg(F.collect_list("shared").alias("shared"))
 
@@ -179,7 +179,7 @@ def _shared_grams(docs: DataFrame, length: int, buckets: int) -> DataFrame:
 def _removed_runs(docs: DataFrame, length: int, buckets: int) -> DataFrame:
     """Byte ranges to remove: ``__key``, ``begin`` and ``end``.
 
-    ``docs`` has ``__key``, ``__order``, ``__text`` and ``shared``.
+    ``docs`` begins with key, order, text and the shared grams of the text.
     """
     names = ["bucket", "keys", "orders", "starts", "counts", "data"]
 
@@ -242,8 +242,7 @@ def _removed_runs(docs: DataFrame, length: int, buckets: int) -> DataFrame:
         at = starts[record[a]] + place[a] - offsets[record[a]]
         return pa.table({"__key": keys[record[a]], "begin": at, "end": at + z - a + length})
 
-    return (docs.select("__key", "__order", F.when(F.col("shared").isNotNull(), F.col("__text")), "shared")
-            .mapInArrow(send, ", ".join(["bucket long", *(f"{name} binary" for name in names[1:])]))
+    return (docs.mapInArrow(send, ", ".join(["bucket long", *(f"{name} binary" for name in names[1:])]))
             .groupBy("bucket").applyInArrow(compare, "__key long, begin long, end long"))
 
 
@@ -285,13 +284,15 @@ def remove_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     like a result are replaced.
     """
     docs = docs.drop(*(c for c in ("n_bytes", "n_removed", "n_spans", "kept") if c not in (text, doc_id)))
-    rows = docs.withColumns({
-        "__key": F.xxhash64(doc_id, text), "__text": F.coalesce(F.col(text), F.lit("")),
-        "__order": F.coalesce(F.col(doc_id).cast("long"), F.lit(LAST))})
     total = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     buckets = max(1, math.ceil(total / bucket_bytes))
-    keyed = rows.select("__key", "__order", "__text").join(_shared_grams(rows, length, buckets), "__key", "left")
+    # Both joins below take the same columns of the same rows, so Spark shuffles the texts once.
+    rows = docs.withColumn("__key", F.xxhash64(doc_id, text))
+    order = F.coalesce(F.col(doc_id).cast("long"), F.lit(LAST)).alias("__order")
+    shared = _shared_grams(rows.select("__key", text), length, buckets)
+    keyed = rows.join(shared, "__key", "left").select(
+        "__key", order, F.when(F.col("shared").isNotNull(), F.col(text)), "shared", *docs.columns)
     removed = (_removed_runs(keyed, length, buckets).groupBy("__key")
                .agg(F.collect_list(F.struct("begin", "end")).alias("__ranges")))
-    return (rows.join(removed, "__key", "left").withColumn("__cut", _cut_out("__text", "__ranges"))
+    return (rows.join(removed, "__key", "left").withColumn("__cut", _cut_out(text, "__ranges"))
             .select(*docs.columns, "__cut.*"))
