@@ -176,7 +176,7 @@ def _shared_grams(docs: DataFrame, length: int, buckets: int) -> DataFrame:
     return found.groupBy("__key").agg(F.collect_list("shared").alias("shared"))
 
 
-def _removed_runs(docs: DataFrame, length: int, buckets: int) -> DataFrame:
+def _removed_runs(docs: DataFrame, length: int, gram_buckets: int, buckets: int) -> DataFrame:
     """Byte ranges to remove: ``__key``, ``begin`` and ``end``.
 
     ``docs`` begins with key, order, text and the shared grams of the text.
@@ -189,10 +189,9 @@ def _removed_runs(docs: DataFrame, length: int, buckets: int) -> DataFrame:
             texts, shared = batch.column(2).to_pylist(), batch.column(3).to_pylist()
             for group in _segments(texts, length):
                 runs = Runs(group, length)
-                bucket = _bucket_of(runs.gram, buckets)
+                marked = _bucket_of(runs.gram, gram_buckets).astype(np.uint64) << np.uint64(32)
                 wanted = np.frombuffer(b"".join(x for row in {g[0] for g in group} for x in shared[row]), "<u8")
-                some = np.flatnonzero(np.isin(
-                    runs.gram & np.uint64(0xFFFFFFFF) | bucket.astype(np.uint64) << np.uint64(32), wanted))
+                some = np.flatnonzero(np.isin(runs.gram & np.uint64(0xFFFFFFFF) | marked, wanted))
                 if not len(some):
                     continue
                 first, count, order = runs.first[some], runs.count[some], orders[runs.row[some]]
@@ -204,20 +203,24 @@ def _removed_runs(docs: DataFrame, length: int, buckets: int) -> DataFrame:
                 np.minimum.at(least, same, order)
                 settled = order > least[same]
                 rows = []
-                for b, part in _by_bucket(np.where(settled, -1 - number % buckets, bucket[some])):
-                    data = runs.data[_ranges(first[part], count[part] + length - 1)].tobytes() if b >= 0 else b""
+                for b, part in _by_bucket(np.where(settled, -1 - number % buckets, _bucket_of(runs.gram[some], buckets))):
+                    data = runs.data[_ranges(first[part], count[part] + length - 1)] if b >= 0 else b""
                     rows.append((b, keys[runs.row[some[part]]].tobytes(), order[part].tobytes(),
-                                 runs.start[some[part]].astype("<i8").tobytes(), count[part].astype("<u1").tobytes(), data))
+                                 runs.start[some[part]].astype("<i8").tobytes(), count[part].astype("<u1").tobytes(),
+                                 pa.compress(data, "zstd", asbytes=True)))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, t) for c, t in zip(zip(*rows), [pa.int64(), *[pa.binary()] * 5])], names=names)
 
     def compare(table: pa.Table) -> pa.Table:
-        keys, orders, starts, counts, data = (
+        keys, orders, starts, counts = (
             np.frombuffer(b"".join(table[name].to_pylist()), kind)
-            for name, kind in zip(names[1:], ("<i8", "<i8", "<i8", "<u1", "<u1")))
+            for name, kind in zip(names[1:], ("<i8", "<i8", "<i8", "<u1")))
         counts = counts.astype(np.int64)
         if table["bucket"][0].as_py() < 0:
             return pa.table({"__key": keys, "begin": starts, "end": starts + counts + length - 1})
+        sent = [sum(c) + len(c) * (length - 1) for c in table["counts"].to_pylist()]
+        data = np.frombuffer(b"".join(pa.decompress(part, size, "zstd", asbytes=True)
+                                      for part, size in zip(table["data"].to_pylist(), sent)), np.uint8)
         sizes = counts + length - 1
         offsets = np.cumsum(sizes) - sizes
         by_order = np.argsort(orders, kind="stable")
@@ -274,7 +277,7 @@ def readable(kept: pa.Array) -> pa.Array:
 
 
 def remove_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", length: int = 50,
-                   bucket_bytes: int = 8 << 20) -> DataFrame:
+                   bucket_bytes: int = 4 << 20) -> DataFrame:
     """``docs`` with ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept`` (the remaining bytes).
 
     A null text is empty; texts shorter than ``length`` keep all bytes. Rows
@@ -286,13 +289,14 @@ def remove_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     docs = docs.drop(*(c for c in ("n_bytes", "n_removed", "n_spans", "kept") if c not in (text, doc_id)))
     total = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     buckets = max(1, math.ceil(total / bucket_bytes))
+    gram_buckets = math.ceil(buckets / 8)  # hashes take less room than texts
     # Both joins below take the same columns of the same rows, so Spark shuffles the texts once.
     rows = docs.withColumn("__key", F.xxhash64(doc_id, text))
     order = F.coalesce(F.col(doc_id).cast("long"), F.lit(LAST)).alias("__order")
-    shared = _shared_grams(rows.select("__key", text), length, buckets)
+    shared = _shared_grams(rows.select("__key", text), length, gram_buckets)
     keyed = rows.join(shared, "__key", "left").select(
         "__key", order, F.when(F.col("shared").isNotNull(), F.col(text)), "shared", *docs.columns)
-    removed = (_removed_runs(keyed, length, buckets).groupBy("__key")
+    removed = (_removed_runs(keyed, length, gram_buckets, buckets).groupBy("__key")
                .agg(F.collect_list(F.struct("begin", "end")).alias("__ranges")))
     return (rows.join(removed, "__key", "left").withColumn("__cut", _cut_out(text, "__ranges"))
             .select(*docs.columns, "__cut.*"))
