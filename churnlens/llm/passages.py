@@ -165,14 +165,10 @@ def _shared_grams(docs: DataFrame, length: int, buckets: int) -> DataFrame:
         if bucket >= 0:
             shared, _ = _repeated(grams, owner)
             owner, grams = owner[shared], grams[shared].astype(np.uint64) | np.uint64(bucket << 32)
-        order = np.argsort(owner, kind="stable")
-        owner, grams = owner[order], grams[order]
-        start = np.flatnonzero(np.append(True, owner[1:] != owner[:-1])[:len(owner)])
-        parts = [grams[a:b].tobytes() for a, b in zip(start, np.append(start[1:], len(owner)))]
-        return pa.table({"__key": pa.array(owner[start], pa.int64()), "shared": pa.array(parts, pa.binary())})
+        return pa.table({"__key": owner, "shared": grams.astype(np.int64)})
 
     found = (docs.mapInArrow(report, "bucket long, keys binary, counts binary, grams binary")
-             .groupBy("bucket").applyInArrow(share, "__key long, shared binary"))
+             .groupBy("bucket").applyInArrow(share, "__key long, shared long"))
     return found.groupBy("__key").agg(F.collect_list("shared").alias("shared"))
 
 
@@ -186,11 +182,12 @@ def _removed_runs(docs: DataFrame, length: int, gram_buckets: int, buckets: int)
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, batch in enumerate(batches):
             keys, orders = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 1))
-            texts, shared = batch.column(2).to_pylist(), batch.column(3).to_pylist()
-            for group in _segments(texts, length):
+            shared = batch.column(3)
+            grams, ends = shared.values.to_numpy(), shared.offsets.to_numpy()
+            for group in _segments(batch.column(2).to_pylist(), length):
                 runs = Runs(group, length)
                 marked = _bucket_of(runs.gram, gram_buckets).astype(np.uint64) << np.uint64(32)
-                wanted = np.frombuffer(b"".join(x for row in {g[0] for g in group} for x in shared[row]), "<u8")
+                wanted = grams[ends[group[0][0]]:ends[group[-1][0] + 1]].astype(np.uint64)
                 some = np.flatnonzero(np.isin(runs.gram & np.uint64(0xFFFFFFFF) | marked, wanted))
                 if not len(some):
                     continue
