@@ -238,7 +238,7 @@ def _removed_runs(docs: DataFrame, length: int, gram_buckets: int, buckets: int)
         later = later[equal]
         begins = np.append(True, (np.diff(later) > 1) | (np.diff(record[later]) != 0))[:len(later)]
         begin = np.flatnonzero(begins)
-        a, z = later[begin], later[np.append(begin[1:], len(later)) - 1]
+        a, z = later[begin], later[np.append(begin[1:], len(later))[:len(begin)] - 1]
         at = starts[record[a]] + place[a] - offsets[record[a]]
         return pa.table({"__key": keys[record[a]], "begin": at, "end": at + z - a + length})
 

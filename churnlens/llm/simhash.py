@@ -197,10 +197,12 @@ def link_fingerprints(prints: DataFrame, max_bits: int, blocks: int = BLOCKS) ->
 
 def group_documents(docs: DataFrame, words: int, max_bits: int, text: str = "text",
                     doc_id: str = "doc_id") -> DataFrame:
-    """``doc_id``, ``text_hash``, ``print`` and ``component_id`` for every row of ``docs``.
+    """``doc_id``, ``text_hash``, ``print``, ``root`` and ``component_id`` for every row of ``docs``.
 
     ``component_id`` is the least identifier reachable over links, the row's own
-    included; it is null only where no row of the group has an identifier.
+    included; it is null only where no row of the group has an identifier. Rows
+    of a group share ``root``, a fingerprint; where identifiers repeat, two groups
+    may share a ``component_id``.
     Equal fingerprints are linked, so texts without words form one group.
     """
     rows = cut_lineage(docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_hash"),
@@ -210,7 +212,7 @@ def group_documents(docs: DataFrame, words: int, max_bits: int, text: str = "tex
     rooted = (distinct.join(stars.withColumnRenamed("node", "print"), "print", "left")
               .withColumn("root", F.coalesce("root", "print")))
     least = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    return rows.join(rooted.join(least, "root").select("print", "component_id"), "print")
+    return rows.join(rooted.join(least, "root").select("print", "root", "component_id"), "print")
 
 
 def keep_one_per_group(docs: DataFrame, words: int, max_bits: int, text: str = "text",
@@ -221,7 +223,7 @@ def keep_one_per_group(docs: DataFrame, words: int, max_bits: int, text: str = "
     one with the least hash of its text.
     """
     groups = group_documents(docs, words, max_bits, text, doc_id)
-    kept = (groups.groupBy("component_id").agg(F.min(F.struct(
+    kept = (groups.groupBy("root").agg(F.min(F.struct(
         F.col("doc_id").isNull().alias("last"), F.col("doc_id").alias("__id"), F.col("text_hash").alias("__hash"))).alias("k"))
             .select("k.__id", "k.__hash"))
     hashed = docs.withColumn("__text_hash", F.xxhash64(text))

@@ -65,7 +65,8 @@ class BlockMaxIndex:
         starts = range(0, len(order), BLOCK)
         # Only the columns of the terms in a query are read, so each is an inverted list.
         self.vectors = np.asfortranarray(self.vectors)
-        self.greatest = np.array([self.vectors[i:i + BLOCK].max(axis=0) for i in starts]).reshape(-1, vectors.shape[1])
+        self.greatest = np.array([self.vectors[i:i + BLOCK].max(axis=0) for i in starts]).reshape(
+            len(starts), vectors.shape[1])
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The ``k`` nearest examples and their similarities, nearest first; none without a common term."""
