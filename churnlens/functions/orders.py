@@ -88,14 +88,3 @@ def utc_date(ts: str | Column) -> Column:
     """Calendar date of a timestamp in UTC, whatever the session time zone."""
     micros_per_day = 86_400_000_000
     return F.date_from_unix_date(F.floor(F.unix_micros(col(ts)) / micros_per_day).cast("int"))
-
-
-def utc_hour_start(ts: str | Column) -> Column:
-    """The timestamp truncated to its UTC hour."""
-    micros_per_hour = 3_600_000_000
-    return F.timestamp_micros(F.floor(F.unix_micros(col(ts)) / micros_per_hour) * micros_per_hour)
-
-
-def hash64(*parts: Column) -> Column:
-    """A stable 64-bit hash of the parts, independent of partitioning."""
-    return F.xxhash64(*parts)

@@ -62,11 +62,11 @@ def label_ingest(spark: SparkSession, tables_dir: str, output_root: str | None =
 # ---------------------------------------------------------------- per order
 
 def status_filter(spark: SparkSession, tables_dir: str, status: int = 0) -> DataFrame:
-    return ords.status_filter(load_orders(spark, tables_dir), status)
+    return ords.status_filter(load_orders(spark, tables_dir, nan_as_null=False), status)
 
 
 def order_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ords.order_flags(_usable(spark, tables_dir))
+    return ords.order_flags(usable_orders(load_orders(spark, tables_dir, nan_as_null=False)))
 
 
 def daypart_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -86,7 +86,8 @@ def month_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def month_indexed_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ords.month_indexed_orders(_usable(spark, tables_dir), _origin(spark, tables_dir))
+    return ords.month_indexed_orders(usable_orders(load_orders(spark, tables_dir, nan_as_null=False)),
+                                     _origin(spark, tables_dir))
 
 
 def order_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:

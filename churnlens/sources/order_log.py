@@ -14,9 +14,9 @@ from churnlens.sources.tables import table_path
 _ACCEPTED = {
     T.StringType: (T.StringType, T.VarcharType, T.CharType),
     T.DateType: (T.DateType,),
-    T.IntegerType: (T.IntegerType, T.ShortType, T.ByteType),
-    T.LongType: (T.LongType, T.IntegerType, T.ShortType, T.ByteType),
-    T.DoubleType: (T.DoubleType, T.FloatType),
+    T.IntegerType: (T.IntegerType,),
+    T.LongType: (T.LongType,),
+    T.DoubleType: (T.DoubleType,),
     T.TimestampType: (T.TimestampType, T.TimestampNTZType),
 }
 
