@@ -34,7 +34,7 @@ LETTER, NUMBER, OTHER, SPACE = range(4)
 NO_RANK = np.int32(2**31 - 1)
 WIDTHS = (2, 4, 6, 8, 10, 12, 16, 24, 32, 64, 128)
 CHARS_AT_ONCE = 1 << 20
-CACHED_WORDS = 1 << 19
+CACHED_WORDS = 1 << 18
 
 
 def load_ranks(path: str) -> dict[bytes, int]:

@@ -24,6 +24,7 @@ from churnlens.llm.frames import cut_lineage
 
 OPEN_WINDOWS = 64
 MERGED_PARTITIONS = 64
+SLICE_ROWS = 500
 
 
 class OpenWindows:
@@ -84,7 +85,8 @@ def pack(docs: DataFrame, vocabulary: str, text: str = "text", doc_id: str = "do
             return pa.RecordBatch.from_arrays(
                 [pa.array(c, f.type) for c, f in zip(columns, last)], names=names)
 
-        for batch in batches:
+        # Small slices, so that only a few documents exist as Python objects at a time.
+        for batch in (whole.slice(at, SLICE_ROWS) for whole in batches for at in range(0, whole.num_rows, SLICE_ROWS)):
             kind = batch.schema.field(0).type
             last = [pa.field(n, t) for n, t in zip(names, [kind, *[pa.int64()] * 6, pa.bool_(), pa.int64(), pa.binary()])]
             done: list = []
