@@ -33,8 +33,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 LETTER, NUMBER, OTHER, SPACE = range(4)
 NO_RANK = np.int32(2**31 - 1)
 WIDTHS = (2, 4, 6, 8, 10, 12, 16, 24, 32, 64, 128)
-CHARS_AT_ONCE = 1 << 20
-CACHED_WORDS = 1 << 18
+CHARS_AT_ONCE = 1 << 18
+CACHED_WORDS = 1 << 17
 
 
 def load_ranks(path: str) -> dict[bytes, int]:
@@ -120,7 +120,8 @@ class ByteBpe:
                  if t[:i] in ranks and t[i:] in ranks]
         left, right, merged = (np.array(x, np.int64) for x in (zip(*pairs) if pairs else ((), (), ())))
         self.pairs = PairTable(left, right, merged.astype(np.int32))
-        self.pair_rank = dict(zip(zip(left.tolist(), right.tolist()), merged.tolist()))
+        self.ranks = ranks
+        self.token_of = {rank: token for token, rank in ranks.items()}
         self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
         self.token_length = np.zeros(max(ranks.values()) + 1, np.int64)
         for token, rank in ranks.items():
@@ -213,9 +214,9 @@ class ByteBpe:
         """The same merges for one long word, in ``n log n`` steps."""
         right = [*range(1, len(ids)), -1]
         left = [*range(-1, len(ids) - 1)]
-        get = self.pair_rank.get
+        token_of, rank_of = self.token_of, self.ranks.get
         heap = [(r, i, ids[i], ids[i + 1]) for i in range(len(ids) - 1)
-                if (r := get((ids[i], ids[i + 1]))) is not None]
+                if (r := rank_of(token_of[ids[i]] + token_of[ids[i + 1]])) is not None]
         heapq.heapify(heap)
         while heap:
             rank, i, a, b = heapq.heappop(heap)
@@ -227,7 +228,9 @@ class ByteBpe:
             if right[j] >= 0:
                 left[right[j]] = i
             for k in (left[i], i):
-                if k >= 0 and right[k] >= 0 and (r := get((ids[k], ids[right[k]]))) is not None:
+                if k < 0 or right[k] < 0:
+                    continue
+                if (r := rank_of(token_of[ids[k]] + token_of[ids[right[k]]])) is not None:
                     heapq.heappush(heap, (r, k, ids[k], ids[right[k]]))
         return [x for x in ids if x >= 0]
 

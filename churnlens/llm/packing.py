@@ -20,11 +20,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from churnlens.llm import bpe
-from churnlens.llm.frames import cut_lineage
+from churnlens.llm.frames import arrow_rows, cut_lineage
 
 OPEN_WINDOWS = 64
 MERGED_PARTITIONS = 64
-SLICE_ROWS = 500
+BATCH_ROWS = 500
 
 
 class OpenWindows:
@@ -85,8 +85,7 @@ def pack(docs: DataFrame, vocabulary: str, text: str = "text", doc_id: str = "do
             return pa.RecordBatch.from_arrays(
                 [pa.array(c, f.type) for c, f in zip(columns, last)], names=names)
 
-        # Small slices, so that only a few documents exist as Python objects at a time.
-        for batch in (whole.slice(at, SLICE_ROWS) for whole in batches for at in range(0, whole.num_rows, SLICE_ROWS)):
+        for batch in batches:
             kind = batch.schema.field(0).type
             last = [pa.field(n, t) for n, t in zip(names, [kind, *[pa.int64()] * 6, pa.bool_(), pa.int64(), pa.binary()])]
             done: list = []
@@ -106,7 +105,9 @@ def pack(docs: DataFrame, vocabulary: str, text: str = "text", doc_id: str = "do
         if waiting:
             yield rows([row for part in waiting.values() for row in part], True)
 
-    filled = cut_lineage(docs.select(F.col(doc_id), F.col(text)).mapInArrow(fill, schema))
+    # Small batches, so that only a few documents are in memory at a time.
+    with arrow_rows(spark, BATCH_ROWS):
+        filled = cut_lineage(docs.select(F.col(doc_id), F.col(text)).mapInArrow(fill, schema))
 
     def merge(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         table = table.sort_by([("length", "descending"), ("sequence_id", "ascending"), ("offset", "ascending")])
