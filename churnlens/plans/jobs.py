@@ -342,7 +342,7 @@ def model_save_load(spark: SparkSession, tables_dir: str, model_root: str | None
 
 def grid_search_scores(spark: SparkSession, tables_dir: str, max_depths=tr.DEFAULT_MAX_DEPTHS,
                        n_estimators=tr.DEFAULT_N_ESTIMATORS, imbalance: str = "oversampling",
-                       parallelism: int = 4) -> DataFrame:
+                       parallelism: int = 8) -> DataFrame:
     """Cross-validated class-1 F1 of every grid candidate on the training
     customers (5 stratified folds x 3 repeats), ranked."""
     orders, labels = load_orders(spark, tables_dir), load_labels(spark, tables_dir)
@@ -354,7 +354,7 @@ def grid_search_scores(spark: SparkSession, tables_dir: str, max_depths=tr.DEFAU
 def train_and_evaluate(spark: SparkSession, tables_dir: str, model_name: str = "random_forest",
                        imbalance: str = "oversampling", max_depths=tr.DEFAULT_MAX_DEPTHS,
                        n_estimators=tr.DEFAULT_N_ESTIMATORS, model_root: str | None = None,
-                       holdout_root: str | None = None, parallelism: int = 4) -> DataFrame:
+                       holdout_root: str | None = None, parallelism: int = 8) -> DataFrame:
     """The training entry point; returns the hold-out report of the saved model."""
     tr._validate(imbalance, model_name, need_name=True)
     run = scratch_dir(spark, "training")

@@ -20,6 +20,7 @@ import logging
 import math
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
@@ -28,12 +29,13 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from churnlens.operators import metrics as met
 from churnlens.operators import sampling as samp
 from churnlens.operators.customers import build_customer_features, feature_matrix, training_table
 from churnlens.operators.profile import calendar_origin
-from churnlens.schema import LABEL_COLUMN, model_feature_columns
+from churnlens.schema import DEFAULT_AS_OF, LABEL_COLUMN, model_feature_columns
 from churnlens.session import checkpoint_root
 from churnlens.sources.holdout import read_holdout, write_holdout
 from churnlens.sources.labels import clean_labels
@@ -45,12 +47,15 @@ log = logging.getLogger(__name__)
 MLLIB_MAX_DEPTH = 30
 DEFAULT_MAX_DEPTHS = (50, 60, 70, 80)
 DEFAULT_N_ESTIMATORS = (300, 400, 500)
+CALENDAR_SCHEMA = "origin_month DATE, as_of DATE"
 IMBALANCE_METHODS = ("oversampling", "undersampling")
-# Heap one concurrent forest fit may need (node histograms and trees).
-FIT_MEMORY_MB = 768
-# Training rows per partition of a forest's input (up to the cluster's
-# default parallelism).
+# A forest's input has one partition per so many rows, and at least MIN_FIT_PARTITIONS.
 ROWS_PER_FIT_PARTITION = 20_000
+MIN_FIT_PARTITIONS = 8
+# Labelled customers that one cross-validation fit learns from, at most.
+TUNING_ROWS = 1_000
+# Split histograms (MB) of one such fit; several run side by side.
+TUNING_MEMORY_MB = 64
 
 
 @dataclass(frozen=True)
@@ -59,36 +64,13 @@ class ForestParams:
     n_estimators: int = 100
     max_bins: int = 32
     seed: int = 0
+    memory_mb: int = 256
 
     @property
     def depth_used(self) -> int:
         return min(self.max_depth, MLLIB_MAX_DEPTH)
 
 
-def _memory_mb(text: str) -> int:
-    """Megabytes of a JVM memory setting such as '1g' or '512m'."""
-    text = text.strip().lower()
-    units = {"k": 1 / 1024, "m": 1, "g": 1024, "t": 1024 * 1024}
-    if text and text[-1] in units:
-        return int(float(text[:-1]) * units[text[-1]])
-    return int(text) // (1024 * 1024)
-
-
-def fit_parallelism(spark: SparkSession, requested: int) -> int:
-    """How many forest fits may run at once.
-
-    A fit holds up to MLlib's node-group memory (256 MB) of split histograms
-    per task plus the trees it grows. In local mode every task shares the
-    driver's heap, so concurrency is capped at one fit per FIT_MEMORY_MB of
-    ``spark.driver.memory``; on a cluster the executors carry the tasks and
-    the requested number is used.
-    """
-    if not spark.sparkContext.master.startswith("local"):
-        return max(1, requested)
-    heap = _memory_mb(spark.conf.get("spark.driver.memory", "1g"))
-    return max(1, min(requested, heap // FIT_MEMORY_MB))
-
-
 def _validate(imbalance: str, model_name: str | None = None, need_name: bool = False) -> None:
     if need_name and (model_name is None or not str(model_name).strip()):
         raise ValueError("a model name is required")
@@ -113,29 +95,24 @@ def forest_pipeline(params: ForestParams) -> Pipeline:
     forest = RandomForestClassifier(
         featuresCol="features", labelCol="label", maxDepth=params.depth_used,
         numTrees=params.n_estimators, maxBins=params.max_bins, seed=params.seed,
-        impurity="gini", featureSubsetStrategy="sqrt",
+        impurity="gini", featureSubsetStrategy="sqrt", maxMemoryInMB=params.memory_mb,
         # Deep trees: keep each row's node id instead of shipping every tree
         # to the executors at each level.
         cacheNodeIds=True)
     return Pipeline(stages=[assembler, forest])
 
 
-def fit_forest(training_rows: DataFrame, params: ForestParams) -> PipelineModel:
+def fit_forest(training_rows: DataFrame, params: ForestParams, partitions: int | None = None) -> PipelineModel:
     """Fit on rows holding ``customer_id``, the 76 features and the label.
 
-    The forest keeps a full split histogram for every open node in every
-    task, so small inputs are packed into few partitions: one per
-    ROWS_PER_FIT_PARTITION rows, at most the default parallelism (on a
-    cluster, all cores work on large inputs). The rows are hash-partitioned
-    and sorted by customer, because MLlib draws each row's bootstrap weights
-    in row order: a fixed order makes a rerun with the same seed on the same
-    cluster give the same forest. The input is persisted, since the forest
-    reads it several times.
+    MLlib draws each row's bootstrap weights by partition and row order. The
+    rows are therefore hash-partitioned and sorted by customer, and the number
+    of partitions follows from the number of rows alone: the same input and
+    seed give the same forest on any machine. The input is persisted, since the
+    forest reads it several times.
     """
     labelled = training_rows.withColumn("label", F.col(LABEL_COLUMN).cast("double"))
-    rows = labelled.count()
-    cores = training_rows.sparkSession.sparkContext.defaultParallelism
-    parts = max(1, min(cores, math.ceil(rows / ROWS_PER_FIT_PARTITION)))
+    parts = partitions or max(MIN_FIT_PARTITIONS, math.ceil(labelled.count() / ROWS_PER_FIT_PARTITION))
     data = (labelled.repartition(parts, "customer_id").sortWithinPartitions("customer_id")
             .persist(StorageLevel.MEMORY_AND_DISK))
     try:
@@ -164,9 +141,10 @@ def balanced_training_rows(train: DataFrame, imbalance: str, seed: int) -> DataF
 # Building the training data
 
 
-def labelled_features(usable: DataFrame, labels: DataFrame, origin_month: dt.date | None) -> DataFrame:
+def labelled_features(usable: DataFrame, labels: DataFrame, origin_month: dt.date | None,
+                      as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Feature matrix of customers with one clean label: key, 76 features, label."""
-    features = build_customer_features(usable, origin_month)
+    features = build_customer_features(usable, origin_month, as_of)
     return feature_matrix(training_table(features, clean_labels(labels)))
 
 
@@ -182,46 +160,75 @@ def split_features(matrix: DataFrame, train_size: float = 0.7, seed: int = 42) -
 # Grid search over repeated stratified folds
 
 
+def _round_scores(fit_rows: DataFrame, valid: DataFrame, depth: int, tree_counts: list[int],
+                  max_bins: int, seed: int) -> dict[tuple[int, int], float]:
+    """Class-1 F1 on ``valid`` of forests of one depth and rising tree counts.
+
+    Each forest extends the one before: only the missing trees are fitted, and
+    a joint forest's probability is the mean of its parts weighted by trees.
+    """
+    scored, votes, counts = valid, F.lit(0.0), []
+    actual = F.col(LABEL_COLUMN) == 1
+    for trees, before in zip(tree_counts, [0, *tree_counts]):
+        part = ForestParams(depth, trees - before, max_bins, seed + before, TUNING_MEMORY_MB)
+        assembler, forest = fit_forest(fit_rows, part, partitions=1).stages
+        if before == 0:
+            scored = assembler.transform(scored)
+        forest.setPredictionCol("").setRawPredictionCol("").setProbabilityCol(f"part_{trees}")
+        scored = forest.transform(scored)
+        votes = votes + vector_to_array(F.col(f"part_{trees}"))[1] * (trees - before)
+        chosen = votes / trees > 0.5
+        counts += [F.count_if(chosen & actual).alias(f"hits_{trees}"),
+                   F.count_if(chosen != actual).alias(f"errors_{trees}")]
+    found = scored.agg(*counts).first()
+    f1 = {}
+    for trees in tree_counts:
+        hits, errors = found[f"hits_{trees}"], found[f"errors_{trees}"]
+        f1[depth, trees] = 2 * hits / (2 * hits + errors) if hits else 0.0
+    return f1
+
+
 def grid_search(train: DataFrame, max_depths=DEFAULT_MAX_DEPTHS, n_estimators=DEFAULT_N_ESTIMATORS,
                 imbalance: str = "oversampling", n_splits: int = 5, n_repeats: int = 3,
                 fold_seed: int = 1, seed: int = 0, max_bins: int = 32,
-                parallelism: int = 4) -> DataFrame:
+                parallelism: int = 8, tuning_rows: int = TUNING_ROWS) -> DataFrame:
     """Mean and (population) deviation of class-1 F1 of every candidate over
     ``n_splits`` x ``n_repeats`` stratified rounds, ranked best first.
 
-    Each round resamples its own training part; the validation fold is never
-    resampled. Candidates whose depth clamps to the same MLlib depth are the
-    same model, so each distinct (depth used, trees) is fitted once per round.
-    Ties rank by grid order, depth first.
+    Each round learns from at most ``tuning_rows`` customers of its training
+    part, drawn by hash and then resampled to balanced classes; its validation
+    fold is scored whole and never resampled. Candidates whose depth clamps to
+    the same MLlib depth are the same model and fitted once. ``parallelism``
+    rounds run at a time. Ties rank by grid order, depth first.
     """
     _validate(imbalance)
-    spark = train.sparkSession
     grid = [(d, n) for d in max_depths for n in n_estimators]
-    distinct = sorted({(min(d, MLLIB_MAX_DEPTH), n) for d, n in grid})
+    depths, tree_counts = sorted({min(d, MLLIB_MAX_DEPTH) for d in max_depths}), sorted(set(n_estimators))
     train = reliable_checkpoint(train)
     folds = reliable_checkpoint(samp.stratified_folds(train.select("customer_id", LABEL_COLUMN),
                                                       n_splits, n_repeats, fold_seed))
-    rows = samp.resample(samp.round_training_rows(folds, n_splits), imbalance, seed,
-                         by=("repeat", "fold"))
-    rows = reliable_checkpoint(rows)
+    drawn = samp.hash_rank(samp.round_training_rows(folds, n_splits), "customer_id", f"tuning:{seed}",
+                           ("repeat", "fold")).where(F.col("_rank") <= tuning_rows).drop("_rank")
+    rows = reliable_checkpoint(samp.resample(reliable_checkpoint(drawn), imbalance, seed, by=("repeat", "fold")))
     features = train.drop(LABEL_COLUMN)
-    tasks = [(r, f, c) for r in range(n_repeats) for f in range(n_splits) for c in distinct]
-
-    def run(task):
-        r, f, (depth, trees) = task
-        in_round = (F.col("repeat") == r) & (F.col("fold") == f)
-        fit_rows = rows.where(in_round).drop("repeat", "fold").join(features, "customer_id")
-        valid = folds.where(in_round).drop("repeat", "fold").join(features, "customer_id")
-        model = fit_forest(fit_rows, ForestParams(depth, trees, max_bins, seed))
-        scored = predict(model, valid, keep=(LABEL_COLUMN,))
-        f1 = met.binary_f1(scored, label=LABEL_COLUMN).first()["f1"]
-        return (depth, trees), f1
-
-    with ThreadPoolExecutor(max_workers=fit_parallelism(spark, parallelism)) as pool:
-        results = list(pool.map(run, tasks))
+
+    def run(task: tuple[int, int, int]) -> dict[tuple[int, int], float]:
+        repeat, fold, depth = task
+        in_round = (F.col("repeat") == repeat) & (F.col("fold") == fold)
+        fit_rows, valid = (part.where(in_round).drop("repeat", "fold").join(features, "customer_id")
+                           for part in (rows, folds))
+        fit_rows = fit_rows.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            return _round_scores(fit_rows, valid, depth, tree_counts, max_bins, seed)
+        finally:
+            fit_rows.unpersist()
+
+    tasks = [(r, f, d) for r in range(n_repeats) for f in range(n_splits) for d in depths]
     scores: dict[tuple[int, int], list[float]] = {}
-    for cand, f1 in results:
-        scores.setdefault(cand, []).append(f1)
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        for found in pool.map(run, tasks):
+            for candidate, f1 in found.items():
+                scores.setdefault(candidate, []).append(f1)
     out = []
     for i, (d, n) in enumerate(grid):
         s = scores[(min(d, MLLIB_MAX_DEPTH), n)]
@@ -231,7 +238,7 @@ def grid_search(train: DataFrame, max_depths=DEFAULT_MAX_DEPTHS, n_estimators=DE
     ranked = sorted(out, key=lambda t: (-t[4], t[0]))
     rank_of = {t[0]: k + 1 for k, t in enumerate(ranked)}
     data = [(d, n, used, mean, std, rank_of[i]) for i, d, n, used, mean, std in out]
-    return spark.createDataFrame(
+    return train.sparkSession.createDataFrame(
         data, "max_depth INT, n_estimators INT, depth_used INT, mean_f1 DOUBLE, std_f1 DOUBLE, rank INT")
 
 
@@ -243,26 +250,38 @@ def model_path(model_root: str, model_name: str) -> str:
     return f"{model_root.rstrip('/')}/{model_name}"
 
 
-def save_model(model: PipelineModel, model_root: str, model_name: str, origin_month: dt.date | None) -> str:
-    """Store the pipeline and the calendar origin month under the model's name."""
+class SavedModel(NamedTuple):
+    """A stored pipeline with the calendar that its features were built on."""
+
+    model: PipelineModel
+    origin_month: dt.date | None
+    as_of: dt.date
+
+
+def save_model(model: PipelineModel, model_root: str, model_name: str, origin_month: dt.date | None,
+               as_of: dt.date = DEFAULT_AS_OF) -> str:
+    """Store the pipeline, the calendar's origin month and the as-of date under the model's name."""
     _validate("oversampling", model_name, need_name=True)
     path = model_path(model_root, model_name)
     model.write().overwrite().save(f"{path}/pipeline")
     spark = SparkSession.getActiveSession()
-    spark.createDataFrame([(origin_month,)], "origin_month DATE").coalesce(1) \
+    spark.createDataFrame([(origin_month, as_of)], CALENDAR_SCHEMA).coalesce(1) \
         .write.mode("overwrite").json(f"{path}/calendar")
     return path
 
 
-def load_model(spark: SparkSession, model_root: str, model_name: str) -> tuple[PipelineModel, dt.date | None]:
-    """The stored pipeline and origin month; FileNotFoundError when absent."""
+def load_model(spark: SparkSession, model_root: str, model_name: str) -> SavedModel:
+    """The stored model; FileNotFoundError when there is none of that name.
+    Any other fault, such as a damaged model or a denied read, is raised as it is."""
     path = model_path(model_root, model_name)
     try:
-        model = PipelineModel.load(f"{path}/pipeline")
-        origin = spark.read.schema("origin_month DATE").json(f"{path}/calendar").first()
-    except Exception as exc:
-        raise FileNotFoundError(f"no saved model named '{model_name}' under {model_root}") from exc
-    return model, None if origin is None else origin["origin_month"]
+        calendar = spark.read.schema(CALENDAR_SCHEMA).json(f"{path}/calendar").first()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        raise FileNotFoundError(f"no saved model named '{model_name}' under {model_root}") from error
+    return SavedModel(PipelineModel.load(f"{path}/pipeline"), calendar["origin_month"],
+                      calendar["as_of"] or DEFAULT_AS_OF)
 
 
 # --------------------------------------------------------------------------
@@ -292,6 +311,12 @@ def feature_importance(orders: DataFrame, labels: DataFrame, params: ForestParam
     return importance_table(model, top)
 
 
+def saved_model_importance(spark: SparkSession, model_root: str, model_name: str = "random_forest",
+                           top: int = 20) -> DataFrame:
+    """The ``top`` features of a stored model; nothing is fitted."""
+    return importance_table(load_model(spark, model_root, model_name).model, top)
+
+
 def importance_table(model: PipelineModel, top: int = 20) -> DataFrame:
     forest = model.stages[-1]
     values = forest.featureImportances.toArray().tolist()
@@ -310,7 +335,7 @@ def model_save_load(orders: DataFrame, labels: DataFrame, model_root: str, model
     train, test = split_features(matrix)
     model = fit_forest(balanced_training_rows(train, imbalance, params.seed), params)
     save_model(model, model_root, model_name, origin)
-    loaded, _ = load_model(test.sparkSession, model_root, model_name)
+    loaded = load_model(test.sparkSession, model_root, model_name).model
     before = predict(model, test).select("customer_id", F.col("prediction").alias("prediction_before"),
                                          F.col("probability").alias("probability_before"))
     after = predict(loaded, test).select("customer_id", F.col("prediction").alias("prediction_after"),
@@ -323,23 +348,28 @@ def train_and_evaluate(orders: DataFrame, labels: DataFrame, model_root: str, ho
                        model_name: str | None, imbalance: str = "oversampling",
                        max_depths=DEFAULT_MAX_DEPTHS, n_estimators=DEFAULT_N_ESTIMATORS,
                        n_splits: int = 5, n_repeats: int = 3, seed: int = 0,
-                       parallelism: int = 4) -> DataFrame:
-    """The training job: features and clean labels, a 70/30 split, the
-    hold-out written keyed by customer, a grid search, a refit of the best
+                       parallelism: int = 8, tuning_rows: int = TUNING_ROWS,
+                       as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """The training job: features as of a date and clean labels, a 70/30 split,
+    the hold-out written keyed by customer, a grid search, a refit of the best
     candidate on all training customers, the model saved under its name with
-    its calendar origin, and the hold-out report."""
+    its calendar, and the hold-out report. A grid of one candidate leaves
+    nothing to search, so it is fitted at once."""
     _validate(imbalance, model_name, need_name=True)
     usable = usable_orders(orders)
     origin = calendar_origin(orders)
-    matrix = reliable_checkpoint(labelled_features(usable, labels, origin))
+    matrix = reliable_checkpoint(labelled_features(usable, labels, origin, as_of))
     train, test = split_features(matrix)
     write_holdout(test, holdout_root)
-    scores = grid_search(train, max_depths, n_estimators, imbalance, n_splits, n_repeats,
-                         seed=seed, parallelism=parallelism)
-    best = scores.where(F.col("rank") == 1).first()
-    params = ForestParams(best["depth_used"], best["n_estimators"], seed=seed)
+    if len(max_depths) == len(n_estimators) == 1:
+        params = ForestParams(max_depths[0], n_estimators[0], seed=seed)
+    else:
+        scores = grid_search(train, max_depths, n_estimators, imbalance, n_splits, n_repeats,
+                             seed=seed, parallelism=parallelism, tuning_rows=tuning_rows)
+        best = scores.where(F.col("rank") == 1).first()
+        params = ForestParams(best["depth_used"], best["n_estimators"], seed=seed)
     model = fit_forest(balanced_training_rows(train, imbalance, seed), params)
-    save_model(model, model_root, model_name, origin)
+    save_model(model, model_root, model_name, origin, as_of)
     report = met.classification_report(predict(model, test, keep=(LABEL_COLUMN,)), label=LABEL_COLUMN)
     log.info("hold-out report of %s: %s", model_name, report.collect())
     return report
@@ -349,20 +379,21 @@ def evaluate(spark: SparkSession, model_root: str, holdout_root: str,
              model_name: str = "random_forest") -> DataFrame:
     """Load a saved model by name, score the stored hold-out (features and
     labels joined on customer_id) and report."""
-    model, _ = load_model(spark, model_root, model_name)
+    model = load_model(spark, model_root, model_name).model
     holdout = read_holdout(spark, holdout_root)
     return met.classification_report(predict(model, holdout, keep=(LABEL_COLUMN,)), label=LABEL_COLUMN)
 
 
 def batch_scoring(spark: SparkSession, orders: DataFrame, model_root: str, model_name: str,
-                  output_path: str | None = None) -> DataFrame:
+                  output_path: str | None = None, as_of: dt.date | None = None) -> DataFrame:
     """Score every customer with a usable order using a saved model. Months
     are numbered from the origin stored with the model, so features mean
-    the same as in training. The scores are written to ``output_path`` when
+    the same as in training; recency counts up to ``as_of``, by default the
+    date that the model was trained for. The scores are written to ``output_path`` when
     given and returned."""
-    model, origin = load_model(spark, model_root, model_name)
-    features = build_customer_features(usable_orders(orders), origin)
-    scores = predict(model, features)
+    saved = load_model(spark, model_root, model_name)
+    features = build_customer_features(usable_orders(orders), saved.origin_month, as_of or saved.as_of)
+    scores = predict(saved.model, features)
     if output_path:
         scores.write.mode("overwrite").parquet(output_path)
         scores = spark.read.parquet(output_path)

@@ -3,15 +3,17 @@ smallest tables with small forests."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
+from churnlens.operators.profile import calendar_origin
 from churnlens.plans import training as tr
 from churnlens.sources.holdout import read_holdout, write_holdout
 from churnlens.sources.labels import load_labels
-from churnlens.sources.order_log import load_orders
+from churnlens.sources.order_log import load_orders, usable_orders
 from tests.conftest import data_root
 
 
@@ -21,6 +23,15 @@ def small(spark):
     return load_orders(spark, tables), load_labels(spark, tables)
 
 
+def _usable(orders):
+    return usable_orders(orders), calendar_origin(orders)
+
+
+def _matrix(orders, labels):
+    usable, origin = _usable(orders)
+    return tr.labelled_features(usable, labels, origin)
+
+
 def test_reload_predicts_identically(spark, scratch, small):
     orders, labels = small
     out = tr.model_save_load(orders, labels, scratch, "m", tr.ForestParams(5, 10)).collect()
@@ -43,8 +54,6 @@ def test_bad_arguments_fail_before_work(spark, scratch, small):
 
 def test_holdout_round_trip_is_exact(spark, scratch, small):
     orders, labels = small
-    from churnlens.operators.profile import calendar_origin
-    from churnlens.sources.order_log import usable_orders
     matrix = tr.labelled_features(usable_orders(orders), labels, calendar_origin(orders))
     _, test = tr.split_features(matrix)
     write_holdout(test, scratch)
@@ -61,8 +70,6 @@ def test_importances_are_normalized(spark, small):
 
 def test_small_grid_ranks_candidates(spark, small):
     orders, labels = small
-    from churnlens.operators.profile import calendar_origin
-    from churnlens.sources.order_log import usable_orders
     matrix = tr.labelled_features(usable_orders(orders), labels, calendar_origin(orders))
     train, _ = tr.split_features(matrix)
     scores = tr.grid_search(train, (3, 40), (5,), n_splits=2, n_repeats=1, parallelism=2).collect()
@@ -74,9 +81,7 @@ def test_forest_learns_a_planted_label(spark, small):
     """The label is a rule of two features (enough orders and recent), so a
     forest that learns at all must predict held-out customers well."""
     orders, labels = small
-    from churnlens.operators.profile import calendar_origin
     from churnlens.operators.customers import build_customer_features
-    from churnlens.sources.order_log import usable_orders
     features = build_customer_features(usable_orders(orders), calendar_origin(orders))
     planted = features.select(
         "customer_id",
@@ -94,8 +99,38 @@ def test_rerun_gives_identical_predictions(spark, small):
     assert sorted(map(tuple, first)) == sorted(map(tuple, again))
 
 
-def test_fit_parallelism_respects_local_heap(spark):
-    assert tr._memory_mb("1g") == 1024 and tr._memory_mb("512m") == 512
-    heap = tr._memory_mb(spark.conf.get("spark.driver.memory", "1g"))
-    assert tr.fit_parallelism(spark, 64) == max(1, heap // tr.FIT_MEMORY_MB)
-    assert tr.fit_parallelism(spark, 1) == 1
+def test_forest_does_not_depend_on_the_input_layout_or_cores(spark, small):
+    orders, labels = small
+    matrix = tr.reliable_checkpoint(_matrix(orders, labels))
+    first = tr.fit_forest(matrix, tr.ForestParams(4, 5, seed=3))
+    again = tr.fit_forest(matrix.repartition(3), tr.ForestParams(4, 5, seed=3))
+    assert first.stages[-1].toDebugString.split("\n")[1:] == again.stages[-1].toDebugString.split("\n")[1:]
+
+
+def test_training_stores_a_model_for_evaluation_importance_and_later_scoring(spark, scratch, small):
+    orders, labels = small
+    models, holdout = f"{scratch}/models", f"{scratch}/holdout"
+    trained = tr.train_and_evaluate(orders, labels, models, holdout, "m", max_depths=(3,), n_estimators=(4, 6),
+                                    n_splits=2, n_repeats=1, as_of=dt.date(2017, 1, 31)).collect()
+    assert sorted(tr.evaluate(spark, models, holdout, "m").collect()) == sorted(trained)
+    assert tr.load_model(spark, models, "m").as_of == dt.date(2017, 1, 31)
+    assert tr.saved_model_importance(spark, models, "m").count() == 20
+    scores = tr.batch_scoring(spark, orders, models, "m").collect()
+    assert sorted(scores) == sorted(tr.batch_scoring(spark, orders, models, "m", as_of=dt.date(2017, 1, 31)).collect())
+    assert len(scores) == usable_orders(orders).select("customer_id").distinct().count()
+
+
+def test_a_later_date_moves_recency_only(small):
+    orders, labels = small
+    usable, origin = _usable(orders)
+    recency = [tr.labelled_features(usable, labels, origin, as_of).agg(
+        F.min("days_since_last_success_order"), F.sum("number_of_success_order")).first()
+        for as_of in (dt.date(2017, 2, 28), dt.date(2017, 3, 10))]
+    assert recency[1][0] - recency[0][0] == 10 and recency[0][1] == recency[1][1]
+
+
+def test_damaged_model_is_not_reported_as_absent(spark, scratch):
+    spark.createDataFrame([(None, None)], tr.CALENDAR_SCHEMA).write.json(f"{scratch}/broken/calendar")
+    with pytest.raises(Exception) as error:
+        tr.load_model(spark, scratch, "broken")
+    assert not isinstance(error.value, FileNotFoundError)
