@@ -13,13 +13,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens.llm import bpe, exact_dedup, packing, passages, quality_rules, simhash
+from churnlens.llm.frames import arrow_rows, cut_lineage
 from churnlens.session import scratch_dir
 from churnlens.sources.tables import read_table
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that pass the quality rules, by themselves and by their source."""
-    return quality_rules.judge(quality_rules.measure(docs)).where("kept").select(*docs.columns)
+    """Documents that pass the quality rules, by themselves and by their source.
+
+    The measures are stored first, as the sources and their documents both need them.
+    """
+    with arrow_rows(spark, 500):
+        measured = cut_lineage(quality_rules.measure(docs))
+    return quality_rules.judge(measured).where("kept").select(*docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
