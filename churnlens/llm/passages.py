@@ -24,7 +24,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StringType, StructType
 
@@ -246,42 +246,45 @@ def _removed_runs(docs: DataFrame, length: int, gram_buckets: int, buckets: int)
             .groupBy("bucket").applyInArrow(compare, "__key long, begin long, end long"))
 
 
-@F.arrow_udf(StructType().add("n_bytes", LongType()).add("n_removed", LongType()).add("n_spans", LongType())
-             .add("kept", BinaryType()))
-def _cut_out(texts: pa.Array, ranges: pa.Array) -> pa.Array:
-    rows = []
-    for text, removed in zip(texts.to_pylist(), ranges.to_pylist()):
-        data = (text or "").encode()
-        kept, at, spans = [], 0, 0
-        end = -1
-        for begin, stop in sorted((r["begin"], r["end"]) for r in removed or ()):
-            if begin > end:
-                kept.append(data[at:begin])
-                spans += 1
-            end = max(end, stop)
-            at = end
-        kept.append(data[at:])
-        left = b"".join(kept)
-        rows.append({"n_bytes": len(data), "n_removed": len(data) - len(left), "n_spans": spans, "kept": left})
-    return pa.array(rows, pa.struct([("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()),
-                                     ("kept", pa.binary())]))
-
-
-@F.arrow_udf(StringType())
-def readable(kept: pa.Array) -> pa.Array:
-    """Remaining bytes as text; characters of which only a part is left go."""
-    return pa.array(((data or b"").decode("utf-8", "ignore") for data in kept.to_pylist()), pa.string())
+def _cut_out(text: Column | str, ranges: Column | str, as_text: bool) -> Column:
+    """What is left of a text without the byte ranges, and how much went."""
+    kind, arrow_kind = (StringType(), pa.string()) if as_text else (BinaryType(), pa.binary())
+
+    @F.arrow_udf(StructType().add("n_bytes", LongType()).add("n_removed", LongType()).add("n_spans", LongType())
+                 .add("kept", kind))
+    def cut(texts: pa.Array, removals: pa.Array) -> pa.Array:
+        rows = []
+        for text, removed in zip(texts.to_pylist(), removals.to_pylist()):
+            data = (text or "").encode()
+            kept, at, spans = [], 0, 0
+            end = -1
+            for begin, stop in sorted((r["begin"], r["end"]) for r in removed or ()):
+                if begin > end:
+                    kept.append(data[at:begin])
+                    spans += 1
+                end = max(end, stop)
+                at = end
+            kept.append(data[at:])
+            left = b"".join(kept)
+            rows.append({"n_bytes": len(data), "n_removed": len(data) - len(left), "n_spans": spans,
+                         "kept": left.decode("utf-8", "ignore") if as_text else left})
+        return pa.array(rows, pa.struct([("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()),
+                                         ("kept", arrow_kind)]))
+
+    # Otherwise a filter on the result would run the function a second time, in another Python process.
+    return cut.asNondeterministic()(text, ranges)
 
 
 def remove_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", length: int = 50,
-                   bucket_bytes: int = 4 << 20) -> DataFrame:
+                   bucket_bytes: int = 4 << 20, as_text: bool = False) -> DataFrame:
     """``docs`` with ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept`` (the remaining bytes).
 
     A null text is empty; texts shorter than ``length`` keep all bytes. Rows
     with equal identifiers do not count as earlier than each other, and a null
     identifier counts as the greatest. ``length`` is 33 to 64 bytes. A bucket
-    takes the strings of about ``bucket_bytes`` of text. Input columns named
-    like a result are replaced.
+    takes the strings of about ``bucket_bytes`` of text. With ``as_text``,
+    ``kept`` is a string without characters of which only a part is left. Input
+    columns named like a result are replaced.
     """
     docs = docs.drop(*(c for c in ("n_bytes", "n_removed", "n_spans", "kept") if c not in (text, doc_id)))
     total = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
@@ -295,5 +298,5 @@ def remove_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
         "__key", order, F.when(F.col("shared").isNotNull(), F.col(text)), "shared", *docs.columns)
     removed = (_removed_runs(keyed, length, gram_buckets, buckets).groupBy("__key")
                .agg(F.collect_list(F.struct("begin", "end")).alias("__ranges")))
-    return (rows.join(removed, "__key", "left").withColumn("__cut", _cut_out(text, "__ranges"))
+    return (rows.join(removed, "__key", "left").withColumn("__cut", _cut_out(text, "__ranges", as_text))
             .select(*docs.columns, "__cut.*"))

@@ -40,8 +40,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without the passages that earlier ones have; those with nothing left go."""
-    cut = passages.remove_repeats(docs.drop("n_chars")).where("n_removed = 0 or n_removed < n_bytes")
-    cut = cut.withColumn("text", F.when(F.col("n_removed") == 0, F.col("text")).otherwise(passages.readable("kept")))
+    cut = passages.remove_repeats(docs.drop("n_chars"), as_text=True).where("n_removed = 0 or n_removed < n_bytes")
+    cut = cut.withColumn("text", F.when(F.col("n_removed") == 0, F.col("text")).otherwise(F.col("kept")))
     return cut.withColumn("n_chars", F.char_length("text")).select(
         *(F.col(field.name).cast(field.dataType) for field in docs.schema))
 

@@ -64,6 +64,9 @@ def test_repeated_passages(docs, rows):
     found = passages.remove_repeats(docs, bucket_bytes=1000).collect()
     assert sorted((repr(r["doc_id"]), r["n_removed"], bytes(r["kept"])) for r in found) == sorted(expected)
     assert sum(r["n_removed"] for r in found) > 1000
+    as_text = passages.remove_repeats(docs, bucket_bytes=1000, as_text=True).collect()
+    assert sorted((repr(r["doc_id"]), r["n_removed"], r["kept"]) for r in as_text) == sorted(
+        (i, n, kept.decode("utf-8", "ignore")) for i, n, kept in expected)
 
 
 def test_near_duplicate_groups(docs, rows):
