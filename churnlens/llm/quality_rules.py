@@ -1,9 +1,10 @@
 """Quality rules with a second look at the host.
 
-Every text is measured and judged by itself. Failures are then counted by
-host, each host's failure rate is shrunk towards the rate of all hosts by a
-beta prior fitted to them, and a host whose shrunk rate stays too high takes
-its remaining documents along.
+Every text is measured and judged by itself: by its length, its repeated words
+and its share of symbols. Failures are then counted by host, each host's
+failure rate is shrunk towards the rate of all hosts by a beta prior fitted to
+them, and a host whose shrunk rate stays too high takes its remaining documents
+along.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from __future__ import annotations
 from collections import Counter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -20,6 +21,7 @@ from churnlens.llm.frames import cut_lineage
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
+MAX_SYMBOL_PERCENT = 10  # symbols for every hundred words
 # A host is rejected when at least this share of its documents is expected to fail.
 MAX_HOST_FAILURE_RATE = 0.8
 
@@ -58,6 +60,7 @@ def measure_texts(texts: pa.Array) -> pa.Array:
 def measure(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with the measures and ``base_failed``; a null text has no words.
 
+    ``base_failed`` covers length and repeated words; ``judge`` adds the symbols.
     Input columns named like a result are replaced.
     """
     repeats = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
@@ -66,6 +69,11 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
             .withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | repeats))
 
 
+def text_failed() -> Column:
+    """Whether a measured text fails by itself: too short, too repetitive or too full of symbols."""
+    return F.col("base_failed") | (100 * F.col("n_symbols") > MAX_SYMBOL_PERCENT * F.col("n_words"))
+
+
 def rejected_hosts(measured: DataFrame, host: str, max_failure_rate: float = MAX_HOST_FAILURE_RATE) -> DataFrame:
     """Hosts whose failure rate stays at or above the limit after shrinking.
 
@@ -74,7 +82,7 @@ def rejected_hosts(measured: DataFrame, host: str, max_failure_rate: float = MAX
     of an average host. Documents without a host belong to none.
     """
     hosts = cut_lineage(measured.where(F.col(host).isNotNull()).groupBy(F.col(host).alias("__host"))
-                        .agg(F.count("*").alias("n"), F.sum(F.col("base_failed").cast("int")).alias("failed")))
+                        .agg(F.count("*").alias("n"), F.sum(text_failed().cast("int")).alias("failed")))
     rate = F.col("failed") / F.col("n")
     prior = hosts.agg(F.avg(rate).alias("mean"), F.var_samp(rate).alias("variance"), F.avg("n").alias("n")).first()
     mean, weight = prior["mean"] or 0.0, prior["n"] or 1.0
@@ -88,4 +96,4 @@ def judge(measured: DataFrame, host: str = "source",
     """``measured`` with ``kept``: false where the text failed or its host is rejected."""
     bad = rejected_hosts(measured, host, max_failure_rate).withColumn("__bad", F.lit(True))
     return (measured.join(bad, F.col(host) == F.col("__host"), "left")
-            .withColumn("kept", ~F.col("base_failed") & F.col("__bad").isNull()).drop("__host", "__bad"))
+            .withColumn("kept", ~text_failed() & F.col("__bad").isNull()).drop("__host", "__bad"))

@@ -142,6 +142,16 @@ def test_bad_host_takes_its_documents_along(spark):
     assert Counter(r["source"] for r in judged.where("kept").collect()) == {**{f"h{h}": 30 for h in range(1, 5)}, None: 1}
 
 
+def test_symbols_decide_for_texts_and_hosts(spark):
+    words = [f"w{i}" for i in range(60)]
+    good, edge = " ".join(words), " ".join(words) + "#" * 6
+    junk = " ".join(w + "$$$" for w in words)  # made up for the test
+    table = [(f"h{h}", junk if h == 0 and k else good) for h in range(5) for k in range(30)] + [("h1", junk), ("h2", edge)]
+    judged = quality_rules.judge(quality_rules.measure(spark.createDataFrame(table, "source string, text string")))
+    assert judged.where("base_failed").count() == 0
+    assert Counter(r["source"] for r in judged.where("kept").collect()) == {"h1": 30, "h2": 31, "h3": 30, "h4": 30}
+
+
 def test_main_text():
     page = ('<header>Site</header><nav><a href="/">Home</a></nav><article><h1>A &amp; B</h1><p>one<br>two <b>th</b>ree</p>'
             '<aside>see also</aside><p>end</p><div class="comments"><p>first!</p></div></article><footer>c</footer>')
