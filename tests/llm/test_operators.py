@@ -180,6 +180,15 @@ def test_toxicity_on_held_out_documents(spark):
     assert {r["score"] for r in toxicity.score_toxicity(table, labels.limit(0)).collect()} == {0.0}
 
 
+def test_rare_insults_are_found(spark):
+    rng = random.Random(5)
+    insults = "zab yeb xib wob vub zeg yig xog".split()  # made up for the test, each in nine toxic texts
+    texts = [(i, " ".join(rng.choices(WORDS, k=30) + [insults[i // 3 % 8]] * (i % 3 == 0)), int(i % 3 == 0)) for i in range(216)]
+    table = spark.createDataFrame(texts, "doc_id long, text string, toxic int")
+    scores = {r["doc_id"]: r["score"] for r in toxicity.score_toxicity(table, table.where("doc_id < 168")).collect()}
+    assert all((scores[i] >= 0.5) == bool(y) for i, _, y in texts if i >= 168)
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     vocabulary = default_vocabulary("byte_bpe_50k.json")
