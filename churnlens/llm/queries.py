@@ -9,7 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlens.llm import bpe, exact_dedup, html_text, packing, passages, quality_rules, sharding, simhash, toxicity, url_filter
+from churnlens.llm import (
+    bpe, exact_dedup, hard_negatives, html_text, lexical_search, line_quality, packing, passages, quality_rules, sharding,
+    simhash, toxicity, url_filter,
+)
 from churnlens.llm.frames import cut_lineage
 from churnlens.sources.tables import read_table
 
@@ -92,3 +95,25 @@ def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (ids.withColumn("decoded", bpe.decode("ids", ranks))
             .select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
                     F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")))
+
+
+def hard_negatives_of_anchors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard negatives of every fiftieth vector; every seventh carries the label after its own, as a planted error."""
+    vec_id, label = F.col("vec_id"), F.col("label")
+    rows = read_table(spark, tables_dir, "embeddings").withColumn(
+        "label", F.when(vec_id % 7 == 0, (label + 1) % 10).otherwise(label))
+    return hard_negatives.mine_negatives(rows, is_anchor=vec_id % 50 == 0)
+
+
+def documents_near_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that rank highest for each benchmark item."""
+    return lexical_search.search(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"), k=10)
+
+
+def line_quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of every document from its lines, learned from the labels of two thirds of the identifiers."""
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 3 == 1
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    model = line_quality.learn(docs, read_table(spark, tables_dir, "labels").where(~held_out))
+    return line_quality.score_quality(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
