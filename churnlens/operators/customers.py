@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnlens.operators.profile import (
-    K, PROFILE_COLUMNS, base_aggregates, id_statistics, status_profile, value_statistics,
+    FEW_VALUED, K, PROFILE_COLUMNS, base_aggregates, restaurant_statistics, status_profile, value_statistics,
 )
 from churnlens.schema import (
     ABSENT_SENTINEL, DATE_TEMPLATES, DEFAULT_AS_OF, ID_COLUMNS, LABEL_COLUMN,
@@ -24,10 +24,11 @@ from churnlens.schema import (
 )
 
 
-def _profiles_left(base: DataFrame, other: DataFrame, cols: list[str]) -> DataFrame:
-    """Every profile of ``base``, with ``cols`` from ``other`` zero-filled."""
-    return base.select(*K).join(other, K, "left").select(
-        *K, *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in cols])
+def _id_statistics(usable: DataFrame, kind: str) -> DataFrame:
+    """One statistic of all four ids, 0 where a profile has no such id."""
+    few = value_statistics(usable, [f"{kind}_{m}" for m in FEW_VALUED])
+    return few.join(restaurant_statistics(usable), K, "left").select(
+        *K, *[F.coalesce(f"{kind}_{m}", F.lit(0)).alias(f"{kind}_{m}") for m in ID_COLUMNS])
 
 
 def order_frequency(usable: DataFrame) -> DataFrame:
@@ -39,22 +40,14 @@ def timestamp_stats(usable: DataFrame) -> DataFrame:
     """Mean, sample deviation and exact median of the order dates as epoch
     seconds per profile; 0 where undefined."""
     base = base_aggregates(usable).select(*K, "avg_order_timestamp", "stddev_order_timestamp")
-    med = value_statistics(usable, ["order_day"]).select(
-        *K, (F.col("order_day__median") * 86400.0).alias("median_order_timestamp"))
-    return base.join(med, K, "left").select(
-        *K, "avg_order_timestamp", "stddev_order_timestamp",
-        F.coalesce("median_order_timestamp", F.lit(0.0)).alias("median_order_timestamp"))
+    return base.join(value_statistics(usable, ["median_order_timestamp"]), K)
 
 
 def hour_stats(usable: DataFrame) -> DataFrame:
     """Plain (not circular) mean, sample deviation and exact median of the
     order hour per profile; 0 where undefined."""
     base = base_aggregates(usable).select(*K, "avg_order_hour", "stddev_order_hour")
-    med = value_statistics(usable, ["order_hour"]).select(
-        *K, F.col("order_hour__median").alias("median_order_hour"))
-    return base.join(med, K, "left").select(
-        *K, "avg_order_hour", "stddev_order_hour",
-        F.coalesce("median_order_hour", F.lit(0.0)).alias("median_order_hour"))
+    return base.join(value_statistics(usable, ["median_order_hour"]), K)
 
 
 def mean_order_gap(usable: DataFrame) -> DataFrame:
@@ -83,15 +76,13 @@ def money_stats(usable: DataFrame) -> DataFrame:
 def distinct_counts(usable: DataFrame) -> DataFrame:
     """Exact number of distinct restaurants, payment methods, cities and
     platforms per profile."""
-    cols = [f"number_distinct_{m}" for m in ID_COLUMNS]
-    return _profiles_left(base_aggregates(usable), id_statistics(usable), cols)
+    return _id_statistics(usable, "number_distinct")
 
 
 def favourites(usable: DataFrame) -> DataFrame:
     """Most used restaurant, payment method, city and platform per profile;
     the smallest id wins a tie and 0 stands for all-null."""
-    cols = [f"most_favourite_{m}" for m in ID_COLUMNS]
-    return _profiles_left(base_aggregates(usable), id_statistics(usable), cols)
+    return _id_statistics(usable, "most_favourite")
 
 
 def recency_span(usable: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:

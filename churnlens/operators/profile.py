@@ -1,18 +1,20 @@
 """Per-customer, per-status order profiles.
 
-Every statistic here is keyed by ``(customer_id, is_failed)``. The plan is laid
-out so that no customer's rows ever have to sit together in one task, even for
-a shared account holding a large share of the log:
-
-* counts, sums, means, deviations, minima and maxima are one ``groupBy`` whose
-  partial aggregation collapses a hot customer map-side;
-* exact medians, distinct counts and favourites are computed from a value
-  histogram ``(customer, status, measure, value) -> n``; its shuffle key
-  includes the value, so a hot customer is spread over many tasks, and the
-  per-customer step afterwards only sees distinct values (at most 24 hours,
-  one row per calendar day, one per restaurant used);
+Every statistic here is keyed by ``(customer_id, is_failed)``. No customer's
+rows ever have to sit together in one task, even for a shared account holding a
+large share of the log:
+
+* counts, sums, means, deviations, minima and maxima come from sums that
+  collapse a hot customer before the shuffle;
+* exact medians, favourites and distinct counts of hours, days, payment
+  methods, cities and platforms are aggregates whose state is one count per
+  distinct value. Restaurants, of which a customer may use very many, are first
+  counted by ``(customer, status, restaurant)``;
 * monthly trend lines come from five running sums per customer, so the
   least-squares fit is a combinable aggregate rather than a per-group solver.
+
+Profiles as of several dates are built from parts that add up: sums, value
+counts and monthly sums of the orders between one date and the next.
 """
 
 from __future__ import annotations
@@ -57,131 +59,157 @@ def _zero(c: Column, kind: str = "double") -> Column:
 
 
 # --------------------------------------------------------------------------
-# One-pass aggregates
+# Sums and what follows from them
 
+# Days are counted from 2016-01-01, so that their squares stay small and deviations exact.
+DAY_ORIGIN = 16_801
+
+
+def _order_sums() -> list[Column]:
+    day = epoch_days("order_date") - DAY_ORIGIN
+    hour = F.col("order_hour").cast("long")
+    flags = daypart_flags("order_hour", wrap_supper=False)
+    counted = {"free_delivery": is_free_delivery(), "promo": is_promo(), "breakfast": flags["is_breakfast_order"],
+               "lunch": flags["is_lunch_order"], "dinner": flags["is_dinner_order"], "supper": flags["is_supper_order"]}
+    return [
+        F.count("order_date").alias("number_of_order"), F.min("order_date").alias("first_order"),
+        F.max("order_date").alias("last_order"),
+        _zero(F.sum(day), "long").alias("days"), _zero(F.sum(day * day), "long").alias("days_squared"),
+        F.count("order_hour").alias("timed"),
+        _zero(F.sum(hour), "long").alias("hours"), _zero(F.sum(hour * hour), "long").alias("hours_squared"),
+        *[F.sum(flag).cast("long").alias(f"total_{name}_order") for name, flag in counted.items()],
+        *[F.count(m).alias(f"paid_{m}") for m in MONEY_COLUMNS],
+        *[_zero(F.sum(m)).alias(f"total_{m}") for m in MONEY_COLUMNS],
+    ]
+
+
+def order_sums(usable: DataFrame, by: list[str] = K) -> DataFrame:
+    """Counts, dates and sums of each group's orders; ``add_sums`` merges them."""
+    return usable.groupBy(*by).agg(*_order_sums())
+
+
+def add_sums(sums: DataFrame, by: list[str] = K) -> DataFrame:
+    """One row per group from the ``order_sums`` of parts of its orders."""
+    merge = {"first_order": F.min, "last_order": F.max}
+    return sums.groupBy(*by).agg(*[merge.get(c, F.sum)(c).alias(c) for c in SUM_COLUMNS])
+
+
+SUM_COLUMNS = [
+    "number_of_order", "first_order", "last_order", "days", "days_squared", "timed", "hours", "hours_squared",
+    *[f"total_{name}_order" for name in ("free_delivery", "promo", "breakfast", "lunch", "dinner", "supper")],
+    *[f"paid_{m}" for m in MONEY_COLUMNS], *[f"total_{m}" for m in MONEY_COLUMNS],
+]
+
+
+def _deviation(n: str, total: str, squares: str) -> Column:
+    """Sample deviation from sums, 0 below two values."""
+    n, total, squares = (F.col(c).cast("double") for c in (n, total, squares))
+    return F.when(n > 1, F.sqrt(F.greatest(n * squares - total * total, F.lit(0.0)) / (n * (n - 1)))).otherwise(0.0)
+
+
+def _mean(total: Column, n: str) -> Column:
+    return F.when(F.col(n) > 0, total / F.col(n)).otherwise(0.0)
 
-def base_aggregates(usable: DataFrame) -> DataFrame:
-    """Counts, dates, means, deviations, flag totals and money per profile.
+
+def sum_statistics(sums: DataFrame, keep: list[str]) -> DataFrame:
+    """Counts, dates, means, deviations, flag totals and money from ``order_sums``.
 
     Rows with a null date still belong to their profile; date statistics use
     the non-null dates only. Deviations are sample deviations, 0 for a single
     value, and every statistic over no value is 0.
     """
-    day = epoch_days("order_date")
-    flags = daypart_flags("order_hour", wrap_supper=False)
-    aggs = [
-        F.count("order_date").alias("number_of_order"),
-        F.min("order_date").alias("first_order"),
-        F.max("order_date").alias("last_order"),
-        _zero(F.avg(day) * 86400.0).alias("avg_order_timestamp"),
-        _zero(F.stddev_samp(day) * 86400.0).alias("stddev_order_timestamp"),
-        _zero(F.avg("order_hour")).alias("avg_order_hour"),
-        _zero(F.stddev_samp("order_hour")).alias("stddev_order_hour"),
-        F.sum(is_free_delivery()).cast("long").alias("total_free_delivery_order"),
-        F.sum(is_promo()).cast("long").alias("total_promo_order"),
-        F.sum(flags["is_breakfast_order"]).cast("long").alias("total_breakfast_order"),
-        F.sum(flags["is_lunch_order"]).cast("long").alias("total_lunch_order"),
-        F.sum(flags["is_dinner_order"]).cast("long").alias("total_dinner_order"),
-        F.sum(flags["is_supper_order"]).cast("long").alias("total_supper_order"),
-    ]
-    for m in MONEY_COLUMNS:
-        aggs.append(_zero(F.avg(m)).alias(f"avg_{m}"))
-        aggs.append(_zero(F.sum(m)).alias(f"total_{m}"))
-    out = usable.groupBy(*K).agg(*aggs)
-    n = F.col("number_of_order")
-    span = F.datediff("last_order", "first_order")
-    return out.withColumn(
-        "avg_days_between_order",
-        F.when(n > 1, span / (n - 1)).otherwise(F.lit(0.0)))
+    gap = F.datediff("last_order", "first_order") / (F.col("number_of_order") - 1)
+    return sums.select(
+        *keep, "number_of_order", "first_order", "last_order",
+        _mean((F.col("days") + F.col("number_of_order") * DAY_ORIGIN) * 86400.0, "number_of_order").alias("avg_order_timestamp"),
+        (_deviation("number_of_order", "days", "days_squared") * 86400.0).alias("stddev_order_timestamp"),
+        _mean(F.col("hours"), "timed").alias("avg_order_hour"),
+        _deviation("timed", "hours", "hours_squared").alias("stddev_order_hour"),
+        *[c for c in SUM_COLUMNS if c.startswith("total_")],
+        *[_mean(F.col(f"total_{m}"), f"paid_{m}").alias(f"avg_{m}") for m in MONEY_COLUMNS],
+        F.when(F.col("number_of_order") > 1, gap).otherwise(0.0).alias("avg_days_between_order"))
+
+
+def base_aggregates(usable: DataFrame) -> DataFrame:
+    """``sum_statistics`` of every profile."""
+    return sum_statistics(order_sums(usable), K)
 
 
 # --------------------------------------------------------------------------
-# Histogram-based statistics: exact medians, distinct counts, favourites
-
-def _measure(name: str) -> Column:
-    """A measure a histogram can be built over, as a BIGINT expression."""
-    if name == "order_hour":
-        return F.col("order_hour").cast("long")
-    if name == "order_day":
-        return epoch_days("order_date")
-    return F.col(name)
-
-
-def value_histogram(usable: DataFrame, measures: list[str]) -> DataFrame:
-    """``(customer_id, is_failed, measure, value, n)``: how many of a profile's
-    rows carry each non-null value of each measure."""
-    pairs = F.array(*[F.struct(F.lit(m).alias("measure"), _measure(m).alias("value"))
-                      for m in measures])
-    return (usable.select(*K, F.inline(pairs))
-            .where(F.col("value").isNotNull())
-            .groupBy(*K, "measure", "value")
-            .agg(F.count(F.lit(1)).alias("n")))
-
-
-def histogram_stats(hist: DataFrame) -> DataFrame:
-    """Per profile and measure: distinct values, the most frequent value
-    (smallest on ties) and the exact median (mean of the two middle values
-    for an even count)."""
-    group = Window.partitionBy(*K, "measure")
-    running = group.orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = (hist.withColumn("total", F.sum("n").over(group))
-              .withColumn("cum", F.sum("n").over(running)))
-    lo_pos = F.expr("(total + 1) div 2")
-    hi_pos = F.expr("total div 2 + 1")
-    return (ranked.groupBy(*K, "measure").agg(
-        F.count("value").alias("distinct_values"),
-        F.max_by("value", F.struct(F.col("n"), -F.col("value"))).alias("mode_value"),
-        F.min(F.when(F.col("cum") >= lo_pos, F.col("value"))).alias("lo"),
-        F.min(F.when(F.col("cum") >= hi_pos, F.col("value"))).alias("hi"),
-    ).withColumn("median_value", (F.col("lo") + F.col("hi")) / 2.0))
-
-
-def value_statistics(usable: DataFrame, measures: list[str]) -> DataFrame:
-    """Histogram statistics pivoted to one row per profile.
-
-    Output columns per measure ``m``: ``m__distinct``, ``m__mode`` and
-    ``m__median`` (null when the profile has no value of ``m``).
+# Medians, distinct counts and favourites
+
+# Ids of which a customer has few; restaurants are counted in two steps.
+FEW_VALUED = [m for m in ID_COLUMNS if m != "restaurant_id"]
+VALUE_COLUMNS = ["median_order_timestamp", "median_order_hour",
+                 *[f"{kind}_{m}" for m in FEW_VALUED for kind in ("number_distinct", "most_favourite")]]
+
+
+def _value_aggregates() -> dict[str, Column]:
+    found = {"median_order_timestamp": _zero(F.median(epoch_days("order_date")) * 86400.0),
+             "median_order_hour": _zero(F.median("order_hour"))}
+    for m in FEW_VALUED:
+        found[f"number_distinct_{m}"] = F.size(F.collect_set(m)).cast("long")
+        found[f"most_favourite_{m}"] = _zero(F.mode(m, True), "long")
+    return found
+
+
+def _near_each_other(usable: DataFrame) -> DataFrame:
+    """The orders of a customer's quarter in one partition.
+
+    A state with a count per value is much larger than an order, so orders are
+    sent, once each, to where few states arise. Quarters spread a hot customer.
     """
-    stats = histogram_stats(value_histogram(usable, measures))
-    cols = []
-    for m in measures:
-        is_m = F.col("measure") == m
-        cols += [F.max(F.when(is_m, F.col("distinct_values"))).alias(f"{m}__distinct"),
-                 F.max(F.when(is_m, F.col("mode_value"))).alias(f"{m}__mode"),
-                 F.max(F.when(is_m, F.col("median_value"))).alias(f"{m}__median")]
-    return stats.groupBy(*K).agg(*cols)
+    return usable.repartition(*K, F.trunc("order_date", "quarter"))
+
 
+def value_statistics(usable: DataFrame, columns: list[str]) -> DataFrame:
+    """The chosen ``VALUE_COLUMNS`` of every profile: exact medians and distinct
+    counts, and the most frequent id, the smallest on ties; 0 over no value."""
+    aggregates = _value_aggregates()
+    return _near_each_other(usable).groupBy(*K).agg(*[aggregates[c].alias(c) for c in columns])
 
-def _time_columns(stats: DataFrame) -> list[Column]:
-    return [_zero(F.col("order_hour__median")).alias("median_order_hour"),
-            _zero(F.col("order_day__median") * 86400.0).alias("median_order_timestamp")]
 
+def restaurant_statistics(usable: DataFrame) -> DataFrame:
+    """Exact distinct count and favourite of the restaurants of every profile that names any."""
+    visits = (usable.where(F.col("restaurant_id").isNotNull()).groupBy(*K, "restaurant_id")
+              .agg(F.count(F.lit(1)).alias("n")))
+    favourite = F.max_by("restaurant_id", F.struct(F.col("n"), -F.col("restaurant_id")))
+    return visits.groupBy(*K).agg(F.count(F.lit(1)).alias("number_distinct_restaurant_id"),
+                                  favourite.alias("most_favourite_restaurant_id"))
 
-def _id_columns(stats: DataFrame) -> list[Column]:
-    cols = []
-    for m in ID_COLUMNS:
-        cols += [_zero(F.col(f"{m}__distinct"), "long").alias(f"number_distinct_{m}"),
-                 _zero(F.col(f"{m}__mode"), "long").alias(f"most_favourite_{m}")]
-    return cols
 
+# --------------------------------------------------------------------------
+# Value counts that add up
+
+COUNTED = ["order_hour", "order_day", *ID_COLUMNS]
 
-def hour_medians_and_time(usable: DataFrame) -> DataFrame:
-    """Exact medians of the hour and of the order time (epoch seconds)."""
-    stats = value_statistics(usable, ["order_hour", "order_day"])
-    return stats.select(*K, *_time_columns(stats))
 
+def value_counts(usable: DataFrame, by: list[str] = K) -> DataFrame:
+    """How many of each group's rows carry each non-null value of the ``COUNTED`` measures."""
+    values = {"order_hour": F.col("order_hour").cast("long"), "order_day": epoch_days("order_date")}
+    pairs = F.array(*[F.struct(F.lit(m).alias("measure"), values.get(m, F.col(m)).alias("value")) for m in COUNTED])
+    return (usable.select(*by, F.inline(pairs)).where(F.col("value").isNotNull())
+            .groupBy(*by, "measure", "value").agg(F.count(F.lit(1)).alias("n")))
 
-def id_statistics(usable: DataFrame) -> DataFrame:
-    """Exact distinct count and favourite of each id, 0 when all are null."""
-    stats = value_statistics(usable, ID_COLUMNS)
-    return stats.select(*K, *_id_columns(stats))
 
+def counted_statistics(counts: DataFrame, by: list[str] = K) -> DataFrame:
+    """The medians, distinct counts and favourites of each group from its ``value_counts``."""
+    group = Window.partitionBy(*by, "measure")
+    running = group.orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = counts.withColumn("total", F.sum("n").over(group)).withColumn("reached", F.sum("n").over(running))
+    found = ranked.groupBy(*by, "measure").agg(
+        F.count("value").alias("distinct"),
+        F.max_by("value", F.struct(F.col("n"), -F.col("value"))).alias("favourite"),
+        ((F.min(F.when(F.col("reached") >= F.expr("(total + 1) div 2"), F.col("value")))
+          + F.min(F.when(F.col("reached") >= F.expr("total div 2 + 1"), F.col("value")))) / 2.0).alias("median"))
 
-def histogram_features(usable: DataFrame) -> DataFrame:
-    """Medians, distinct counts and favourites from one shared histogram, so
-    the profile needs a single scan and shuffle for all six measures."""
-    stats = value_statistics(usable, ["order_hour", "order_day", *ID_COLUMNS])
-    return stats.select(*K, *_time_columns(stats), *_id_columns(stats))
+    def of(measure: str, column: str) -> Column:
+        return F.max(F.when(F.col("measure") == measure, F.col(column)))
+
+    ids = [of(m, column).alias(f"{name}_{m}") for m in ID_COLUMNS
+           for name, column in (("number_distinct", "distinct"), ("most_favourite", "favourite"))]
+    return found.groupBy(*by).agg((of("order_day", "median") * 86400.0).alias("median_order_timestamp"),
+                                  of("order_hour", "median").alias("median_order_hour"), *ids)
 
 
 # --------------------------------------------------------------------------
@@ -208,14 +236,16 @@ def month_calendar(orders: DataFrame) -> DataFrame:
     return months.select("year_month", (F.col("pos") + 1).cast("int").alias("x"))
 
 
-def monthly_activity(usable: DataFrame, origin_month: dt.date) -> DataFrame:
+def monthly_activity(usable: DataFrame, origin_month: dt.date | None, by: list[str] = K) -> DataFrame:
     """Per profile and active month ``x``: orders and the money sums.
 
     Months without orders produce no row (they are left out of the trend
-    fits, not counted as zero); rows with a null date have no month.
+    fits, not counted as zero); rows with a null date have no month. A log
+    without dates has no origin month and gives no row.
     """
     dated = usable.where(F.col("order_date").isNotNull())
-    return (dated.groupBy(*K, month_index("order_date", origin_month).alias("x"))
+    x = F.lit(None).cast("int") if origin_month is None else month_index("order_date", origin_month)
+    return (dated.groupBy(*by, x.alias("x"))
             .agg(F.count(F.lit(1)).alias("orders"),
                  *[_zero(F.sum(m)).alias(m) for m in MONEY_COLUMNS]))
 
@@ -230,7 +260,7 @@ def monthly_series(activity: DataFrame) -> DataFrame:
     return activity.groupBy(*K).agg(F.sort_array(F.collect_list(item)).alias("months"))
 
 
-def monthly_trends(activity: DataFrame, single_month: str = "halved") -> DataFrame:
+def monthly_trends(activity: DataFrame, single_month: str = "halved", by: list[str] = K) -> DataFrame:
     """Least-squares line of each monthly measure on the month number.
 
     With ``n`` active months, slope = (n Sxy - Sx Sy) / (n Sxx - Sx^2) and
@@ -250,9 +280,8 @@ def monthly_trends(activity: DataFrame, single_month: str = "halved") -> DataFra
             F.first(x).alias("x1")]
     for name, y in measures.items():
         aggs += [F.sum(y).alias(f"sy_{name}"), F.sum(x * y).alias(f"sxy_{name}")]
-    sums = activity.groupBy(*K).agg(*aggs)
+    sums = activity.groupBy(*by).agg(*aggs)
     n, sx, sxx, x1 = F.col("n"), F.col("sx"), F.col("sxx"), F.col("x1")
-    out = [*K]
     slopes, intercepts = [], []
     for name in measures:
         sy, sxy = F.col(f"sy_{name}"), F.col(f"sxy_{name}")
@@ -266,13 +295,22 @@ def monthly_trends(activity: DataFrame, single_month: str = "halved") -> DataFra
         slopes.append(F.when(n == 1, one_slope).otherwise(fitted_slope).alias(f"slope_{name}"))
         intercepts.append(F.when(n == 1, one_intercept).otherwise(fitted_intercept)
                           .alias(f"intercept_{name}"))
-    return sums.select(*out, *slopes, *intercepts)
+    return sums.select(*by, *slopes, *intercepts)
 
 
 # --------------------------------------------------------------------------
 # The forty-column status profile
 
 
+def _profile_columns(joined: DataFrame, as_of: Column, by: list[str]) -> DataFrame:
+    recency = F.datediff(as_of, F.col("last_order")).cast("long")
+    span = F.datediff("last_order", "first_order").cast("long")
+    special = {"days_since_last_order": F.coalesce(recency, F.lit(ABSENT_SENTINEL).cast("long")),
+               "days_between_first_last_order": F.coalesce(span, F.lit(ABSENT_SENTINEL).cast("long")),
+               "first_order": F.col("first_order"), "last_order": F.col("last_order")}
+    return joined.select(*by, *[special.get(c, F.coalesce(c, F.lit(0))).alias(c) for c in PROFILE_COLUMNS])
+
+
 def status_profile(usable: DataFrame, origin_month: dt.date | None,
                    as_of: dt.date = DEFAULT_AS_OF, single_month: str = "halved") -> DataFrame:
     """All forty profile columns per ``(customer_id, is_failed)``.
@@ -281,27 +319,39 @@ def status_profile(usable: DataFrame, origin_month: dt.date | None,
     the profile has no dated row. ``as_of`` cuts nothing: later orders give a
     negative recency, as the caller decides the history.
     """
-    base = base_aggregates(usable)
-    histograms = histogram_features(usable)
-    if origin_month is None:
-        trends = usable.select(*K).where(F.lit(False)).select(
-            *K, *[F.lit(None).cast("double").alias(c) for c in TREND_COLUMNS])
-    else:
-        trends = monthly_trends(monthly_activity(usable, origin_month), single_month)
-    joined = base.join(histograms, K, "left").join(trends, K, "left")
-    recency = F.datediff(F.lit(as_of), F.col("last_order")).cast("long")
-    span = F.datediff("last_order", "first_order").cast("long")
-    cols = []
-    for c in PROFILE_COLUMNS:
-        if c == "days_since_last_order":
-            cols.append(F.coalesce(recency, F.lit(ABSENT_SENTINEL).cast("long")).alias(c))
-        elif c == "days_between_first_last_order":
-            cols.append(F.coalesce(span, F.lit(ABSENT_SENTINEL).cast("long")).alias(c))
-        elif c in ("first_order", "last_order"):
-            cols.append(F.col(c))
-        else:
-            cols.append(F.coalesce(F.col(c), F.lit(0)).alias(c))
-    return joined.select(*K, *cols)
+    aggregates = [c.alias(name) for name, c in _value_aggregates().items()]
+    base = sum_statistics(_near_each_other(usable).groupBy(*K).agg(*_order_sums(), *aggregates), [*K, *VALUE_COLUMNS])
+    trends = monthly_trends(monthly_activity(usable, origin_month), single_month)
+    joined = base.join(restaurant_statistics(usable), K, "left").join(trends, K, "left")
+    return _profile_columns(joined, F.lit(as_of), K)
+
+
+def profiles_as_of(usable: DataFrame, origin_month: dt.date | None, dates: list[dt.date],
+                   single_month: str = "halved") -> DataFrame:
+    """The profile columns per ``as_of`` date, customer and status, from the orders up to that date.
+
+    Orders are summed up between one date and the next, once. Each date then
+    adds up the parts before it, so more dates cost sums, not further passes
+    over the orders. Orders without a date belong to none.
+    """
+    dates = sorted(set(dates))
+    after = F.lit(None).cast("date")
+    for date in reversed(dates):
+        after = F.when(F.col("order_date") <= F.lit(date), F.lit(date)).otherwise(after)
+    parts = usable.withColumn("part", after).where(F.col("part").isNotNull())
+    by, part = ["as_of", *K], ["part", *K]
+
+    def up_to_each_date(df: DataFrame) -> DataFrame:
+        later = F.filter(F.array(*[F.lit(d) for d in dates]), lambda d: d >= F.col("part"))
+        return df.withColumn("as_of", F.explode(later))
+
+    sums = sum_statistics(add_sums(up_to_each_date(order_sums(parts, part)), by), by)
+    counts = up_to_each_date(value_counts(parts, part)).groupBy(*by, "measure", "value").agg(F.sum("n").alias("n"))
+    months = up_to_each_date(monthly_activity(parts, origin_month, part)).groupBy(*by, "x").agg(
+        *[F.sum(c).alias(c) for c in ("orders", *MONEY_COLUMNS)])
+    joined = (sums.join(counted_statistics(counts, by), by, "left")
+              .join(monthly_trends(months, single_month, by), by, "left"))
+    return _profile_columns(joined, F.col("as_of"), by)
 
 
 # --------------------------------------------------------------------------
