@@ -1,8 +1,7 @@
 """Per-order derivations: status selection, flags, dayparts, dates, month
 numbers and gaps between a customer's orders.
 
-All are narrow transformations (no shuffle) except ``order_gaps``, whose window
-is partitioned by customer and status.
+All are narrow transformations (no shuffle) except the gaps.
 """
 
 from __future__ import annotations
@@ -15,6 +14,7 @@ from pyspark.sql import functions as F
 from churnlens.functions.orders import (
     daypart_flags as daypart_columns, epoch_seconds, is_free_delivery, is_promo, month_index, year_month,
 )
+from churnlens.operators.row_order import with_previous
 from churnlens.schema import ORDER_COLUMNS
 
 
@@ -96,6 +96,31 @@ def order_gaps(usable: DataFrame) -> DataFrame:
     return dated_out.unionByName(undated_out)
 
 
+def gaps_in_row_order(usable: DataFrame, order_by: str = "loaded_at") -> DataFrame:
+    """Days since the customer's order just before in the order of a column, by default as orders landed.
+
+    Ties go by date, undated orders first. A gap is negative after an order of
+    a later date, and null for the first row or where either date is missing.
+    Copies of a row are carried as a count until the end, so neither a hot
+    customer nor a row repeated many times lands in one task.
+    """
+    key = ["customer_id", "is_failed"]
+    order = list(dict.fromkeys([order_by, "order_date"]))
+    kept = list(dict.fromkeys([*key, "order_date", "loaded_at", order_by]))
+    distinct = usable.groupBy(*kept).agg(F.count(F.lit(1)).alias("copies"))
+    found = with_previous(distinct, key, order, {"order_date": "previous_date"})
+    later_copies = F.array_repeat(F.datediff("order_date", "order_date"), (F.col("copies") - 1).cast("int"))
+    gaps = F.concat(F.array(F.datediff("order_date", "previous_date")), later_copies)
+    return found.select(*kept, F.explode(gaps).alias("diff_order_date"))
+
+
+LANDING_ORDER_GAPS_SQL = """
+SELECT customer_id, is_failed, order_date, loaded_at,
+       CAST(order_date - lag(order_date) OVER (PARTITION BY customer_id, is_failed
+                                               ORDER BY loaded_at, order_date NULLS FIRST) AS INTEGER) AS diff_order_date
+FROM order_log WHERE customer_id IS NOT NULL AND is_failed IN (0, 1)
+"""
+
 ORDER_GAPS_SQL = """
 SELECT customer_id, is_failed, order_date, loaded_at,
        CAST(CASE WHEN order_date IS NOT NULL THEN

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from churnlens.operators import approx
 from churnlens.operators import customers as cust
+from churnlens.operators import lifecycle as life
 from churnlens.operators import metrics as met
 from churnlens.operators import orders as ords
 from churnlens.operators import profile as prof
@@ -94,6 +95,11 @@ def order_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ords.order_gaps(_usable(spark, tables_dir))
 
 
+def landing_order_gaps(spark: SparkSession, tables_dir: str, order_by: str = "loaded_at") -> DataFrame:
+    """Days between consecutive orders of a customer in the order they landed."""
+    return ords.gaps_in_row_order(_usable(spark, tables_dir), order_by)
+
+
 # ---------------------------------------------------------------- per profile
 
 def order_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -234,6 +240,18 @@ def hour_of_day_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rep.hour_of_day_profile(_usable(spark, tables_dir))
 
 
+def monthly_customer_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return life.monthly_customer_flow(_usable(spark, tables_dir))
+
+
+def reorder_survival(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    return life.reorder_survival(_usable(spark, tables_dir), as_of)
+
+
+def label_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return life.label_drift(_usable(spark, tables_dir), _clean(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- data quality
 
 def order_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -36,7 +36,7 @@ from churnlens.operators import sampling as samp
 from churnlens.operators.customers import build_customer_features, feature_matrix, training_table
 from churnlens.operators.profile import calendar_origin
 from churnlens.schema import DEFAULT_AS_OF, LABEL_COLUMN, model_feature_columns
-from churnlens.session import checkpoint_root
+from churnlens.session import reliable_checkpoint
 from churnlens.sources.holdout import read_holdout, write_holdout
 from churnlens.sources.labels import clean_labels
 from churnlens.sources.order_log import usable_orders
@@ -78,12 +78,6 @@ def _validate(imbalance: str, model_name: str | None = None, need_name: bool = F
         raise ValueError(f"imbalance must be one of {IMBALANCE_METHODS}, got {imbalance!r}")
 
 
-def reliable_checkpoint(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` in the shared checkpoint folder and cut its lineage."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 # --------------------------------------------------------------------------
 # Fitting and applying
 
