@@ -123,13 +123,14 @@ def status_block(profile: DataFrame, status: int) -> DataFrame:
         *[F.col(c).alias(t.format(s=word)) for c, t in zip(PROFILE_COLUMNS, PROFILE_FEATURE_TEMPLATES)])
 
 
-def customer_features(profile: DataFrame) -> DataFrame:
+def customer_features(profile: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """The 81-column customer table: key, success block and failed block.
 
     The two status profiles are pivoted with one conditional aggregate on the
     customer rather than built twice and outer-joined. For a status the
     customer never had, recency and span are ABSENT_SENTINEL, the two dates
-    stay NULL and every other feature is 0.
+    stay NULL and every other feature is 0. Columns named in ``by``, such as the
+    date of the profile, are part of the key and come first.
     """
     cols = []
     for code, word in STATUSES.items():
@@ -144,7 +145,7 @@ def customer_features(profile: DataFrame) -> DataFrame:
             elif name not in dates:
                 value = F.coalesce(value, F.lit(0))
             cols.append(value.alias(name))
-    return profile.groupBy("customer_id").agg(*cols).select(*customer_feature_columns())
+    return profile.groupBy(*by, "customer_id").agg(*cols).select(*by, *customer_feature_columns())
 
 
 def build_customer_features(usable: DataFrame, origin_month: dt.date | None,

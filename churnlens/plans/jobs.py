@@ -351,6 +351,29 @@ def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tr.feature_importance(load_orders(spark, tables_dir), load_labels(spark, tables_dir))
 
 
+def holdout_deciles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted and actual returns of the test customers by tenth of the default forest's score."""
+    return tr.holdout_deciles(load_orders(spark, tables_dir), load_labels(spark, tables_dir))
+
+
+def calibrated_scores(spark: SparkSession, tables_dir: str, model_root: str | None = None,
+                      model_name: str = "random_forest") -> DataFrame:
+    """True chance of returning of every customer; the model is stored with its calibration."""
+    return tr.calibrated_scores(load_orders(spark, tables_dir), load_labels(spark, tables_dir),
+                                model_root or scratch_dir(spark, "models"), model_name)
+
+
+def return_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well forests trained at past dates foresee who returns by the next date."""
+    return tr.return_backtest(load_orders(spark, tables_dir))
+
+
+def feature_drift(spark: SparkSession, tables_dir: str, trained: dt.date = dt.date(2016, 8, 31),
+                  scored: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """How far each model feature has moved between a training and a scoring date."""
+    return tr.feature_drift(load_orders(spark, tables_dir), trained, scored)
+
+
 def model_save_load(spark: SparkSession, tables_dir: str, model_root: str | None = None,
                     model_name: str = "random_forest") -> DataFrame:
     """Predictions of a fitted forest before saving and after reloading it."""

@@ -27,14 +27,16 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from churnlens.operators import metrics as met
 from churnlens.operators import sampling as samp
-from churnlens.operators.customers import build_customer_features, feature_matrix, training_table
-from churnlens.operators.profile import calendar_origin
+from churnlens.operators.customers import build_customer_features, customer_features, feature_matrix, training_table
+from churnlens.operators.drift import distribution_shift
+from churnlens.operators.profile import calendar_origin, profiles_as_of
 from churnlens.schema import DEFAULT_AS_OF, LABEL_COLUMN, model_feature_columns
 from churnlens.session import reliable_checkpoint
 from churnlens.sources.holdout import read_holdout, write_holdout
@@ -124,6 +126,29 @@ def predict(model: PipelineModel, features: DataFrame, keep: tuple[str, ...] = (
                          (p1 > 0.5).cast("int").alias("prediction"))
 
 
+def fit_calibrated_forest(train: DataFrame, params: ForestParams, imbalance: str = "oversampling",
+                          folds: int = 3) -> PipelineModel:
+    """A balanced forest followed by a curve that turns its scores into true chances.
+
+    Balancing the classes, and trees that know their own training rows, both
+    distort the scores. The curve is the best one that never falls (isotonic
+    regression), fitted to scores of training customers by forests that had not
+    seen them, at their natural class sizes. It is a stage of the model, so it is stored with it.
+    """
+    parts = samp.stratified_folds(train.select("customer_id", LABEL_COLUMN), folds, 1, params.seed)
+    tagged = reliable_checkpoint(train.join(parts.select("customer_id", "fold"), "customer_id"))
+    unseen = None
+    for fold in range(folds):
+        others = tagged.where(F.col("fold") != fold).drop("fold")
+        model = fit_forest(balanced_training_rows(others, imbalance, params.seed), params)
+        scored = model.transform(tagged.where(F.col("fold") == fold)).select(
+            "probability", F.col(LABEL_COLUMN).cast("double").alias("label"))
+        unseen = scored if unseen is None else unseen.union(scored)
+    curve = IsotonicRegression(featuresCol="probability", featureIndex=1, labelCol="label", predictionCol="calibrated")
+    forest = fit_forest(balanced_training_rows(train, imbalance, params.seed), params)
+    return PipelineModel([*forest.stages, curve.fit(reliable_checkpoint(unseen))])
+
+
 def balanced_training_rows(train: DataFrame, imbalance: str, seed: int) -> DataFrame:
     """Resample the training customers to balanced classes (features follow
     the key through a join, so only keys and labels are resampled)."""
@@ -305,6 +330,77 @@ def feature_importance(orders: DataFrame, labels: DataFrame, params: ForestParam
     return importance_table(model, top)
 
 
+def holdout_deciles(orders: DataFrame, labels: DataFrame, params: ForestParams = ForestParams(),
+                    imbalance: str = "oversampling") -> DataFrame:
+    """Predicted and actual returns of the test customers by tenth of the score."""
+    scored = reliable_checkpoint(forest_predictions(orders, labels, params, imbalance))
+    return met.score_groups(scored, 10)
+
+
+def calibrated_scores(orders: DataFrame, labels: DataFrame, model_root: str, model_name: str = "random_forest",
+                      params: ForestParams = ForestParams(), imbalance: str = "oversampling") -> DataFrame:
+    """Train a forest with its calibration, store both as one model, and score every customer with it.
+
+    ``split`` tells training and test customers; it is null for those without a clean label.
+    """
+    _validate(imbalance, model_name, need_name=True)
+    origin = calendar_origin(orders)
+    features = reliable_checkpoint(build_customer_features(usable_orders(orders), origin))
+    population = training_table(features, clean_labels(labels))
+    split = reliable_checkpoint(samp.train_test_split(population.select("customer_id", LABEL_COLUMN)))
+    train = feature_matrix(population.join(split.where("split = 'train'").select("customer_id"), "customer_id"))
+    save_model(fit_calibrated_forest(train, params, imbalance), model_root, model_name, origin)
+    scored = load_model(features.sparkSession, model_root, model_name).model.transform(features)
+    return scored.join(split.select("customer_id", "split"), "customer_id", "left").select(
+        "customer_id", "split", vector_to_array("probability")[1].alias("score"), F.col("calibrated").alias("probability"))
+
+
+# Half a year apart: each date is the end of the outcome of the one before it.
+BACKTEST_DATES = (dt.date(2015, 8, 31), dt.date(2016, 2, 29), dt.date(2016, 8, 31), dt.date(2017, 2, 28))
+
+
+def return_backtest(orders: DataFrame, cutoffs: tuple[dt.date, ...] = BACKTEST_DATES,
+                    params: ForestParams = ForestParams(), imbalance: str = "oversampling") -> DataFrame:
+    """Train on the customers known at one date and predict those known at the next.
+
+    A customer returned when a successful order follows the date, up to the
+    next one. The last date only ends the outcome of the one before it. One row
+    per round, with the class-1 F1.
+    """
+    _validate(imbalance)
+    cutoffs = tuple(sorted(set(cutoffs)))
+    if len(cutoffs) < 3:
+        raise ValueError("a backtest needs three dates or more: to train, to test, and to end the outcome")
+    usable = usable_orders(orders)
+    features = customer_features(profiles_as_of(usable, calendar_origin(orders), list(cutoffs[:-1])), by=("as_of",))
+    since = F.lit(None).cast("date")
+    for start, end in zip(cutoffs, cutoffs[1:]):
+        since = F.when((F.col("order_date") > F.lit(start)) & (F.col("order_date") <= F.lit(end)), F.lit(start)).otherwise(since)
+    returned = (usable.where(F.col("is_failed") == 0).select("customer_id", since.alias("as_of")).dropna().distinct()
+                .withColumn(LABEL_COLUMN, F.lit(1)))
+    labelled = features.join(returned, ["as_of", "customer_id"], "left").na.fill(0, [LABEL_COLUMN])
+    rows = reliable_checkpoint(labelled.select("as_of", "customer_id", *model_feature_columns(), LABEL_COLUMN))
+    results = []
+    for train_date, test_date in zip(cutoffs, cutoffs[1:-1]):
+        train, test = (rows.where(F.col("as_of") == F.lit(d)).drop("as_of") for d in (train_date, test_date))
+        if len(samp.class_counts(train)) < 2:
+            raise ValueError(f"customers of both classes are needed to train as of {train_date}")
+        model = fit_forest(balanced_training_rows(train, imbalance, params.seed), params)
+        found = met.binary_f1(predict(model, test, keep=(LABEL_COLUMN,)), label=LABEL_COLUMN).first()
+        results.append((train_date, test_date, train.count(), test.count(), found["tp"] + found["fn"],
+                        found["tp"], found["fp"], found["fn"], found["f1"]))
+    return rows.sparkSession.createDataFrame(
+        results, "train_cutoff DATE, test_cutoff DATE, train_customers LONG, test_customers LONG, test_returning LONG, "
+                 "tp LONG, fp LONG, fn LONG, f1 DOUBLE")
+
+
+def feature_drift(orders: DataFrame, trained: dt.date, scored: dt.date) -> DataFrame:
+    """How far each model feature has moved between two dates, the furthest first."""
+    profiles = profiles_as_of(usable_orders(orders), calendar_origin(orders), [trained, scored])
+    features = customer_features(profiles, by=("as_of",))
+    return distribution_shift(features, model_feature_columns(), F.col("as_of") == F.lit(trained), F.col("as_of") == F.lit(scored))
+
+
 def saved_model_importance(spark: SparkSession, model_root: str, model_name: str = "random_forest",
                            top: int = 20) -> DataFrame:
     """The ``top`` features of a stored model; nothing is fitted."""
@@ -312,8 +408,7 @@ def saved_model_importance(spark: SparkSession, model_root: str, model_name: str
 
 
 def importance_table(model: PipelineModel, top: int = 20) -> DataFrame:
-    forest = model.stages[-1]
-    values = forest.featureImportances.toArray().tolist()
+    values = model.stages[1].featureImportances.toArray().tolist()
     pairs = sorted(zip(model_feature_columns(), values), key=lambda p: (-p[1], p[0]))[:top]
     spark = SparkSession.getActiveSession()
     return spark.createDataFrame([(i + 1, n, float(v)) for i, (n, v) in enumerate(pairs)],
@@ -379,16 +474,29 @@ def evaluate(spark: SparkSession, model_root: str, holdout_root: str,
 
 
 def batch_scoring(spark: SparkSession, orders: DataFrame, model_root: str, model_name: str,
-                  output_path: str | None = None, as_of: dt.date | None = None) -> DataFrame:
+                  output_path: str | None = None, as_of: dt.date | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
     """Score every customer with a usable order using a saved model. Months
     are numbered from the origin stored with the model, so features mean
     the same as in training; recency counts up to ``as_of``, by default the
-    date that the model was trained for. The scores are written to ``output_path`` when
-    given and returned."""
+    date that the model was trained for. Features named in ``keep`` are returned
+    too. The scores are written to ``output_path`` when given and returned."""
     saved = load_model(spark, model_root, model_name)
     features = build_customer_features(usable_orders(orders), saved.origin_month, as_of or saved.as_of)
-    scores = predict(saved.model, features)
+    scores = predict(saved.model, features, keep)
     if output_path:
         scores.write.mode("overwrite").parquet(output_path)
         scores = spark.read.parquet(output_path)
     return scores
+
+
+def churn_risk_by_city(spark: SparkSession, orders: DataFrame, model_root: str, model_name: str) -> DataFrame:
+    """Mean chance of returning by the city and the platform that most of a customer's successful orders name.
+
+    The smallest id wins a tie; customers without such an order or id form groups of their own.
+    """
+    scores = batch_scoring(spark, orders, model_root, model_name)
+    success = usable_orders(orders).where(F.col("is_failed") == 0)
+    homes = success.groupBy("customer_id").agg(*[F.mode(c, True).alias(c) for c in ("city_id", "platform_id")])
+    return (scores.join(homes, "customer_id", "left").groupBy("city_id", "platform_id")
+            .agg(F.count(F.lit(1)).alias("customers"), F.avg("probability").alias("return_probability"))
+            .withColumn("churn_risk", 1 - F.col("return_probability")))
