@@ -326,6 +326,14 @@ def status_profile(usable: DataFrame, origin_month: dt.date | None,
     return _profile_columns(joined, F.lit(as_of), K)
 
 
+def profile_from_parts(sums: DataFrame, counts: DataFrame, months: DataFrame, as_of: Column, by: list[str] = K,
+                       single_month: str = "halved") -> DataFrame:
+    """The profile columns from ``order_sums``, ``value_counts`` and ``monthly_activity``, one row per key each."""
+    joined = (sum_statistics(sums, by).join(counted_statistics(counts, by), by, "left")
+              .join(monthly_trends(months, single_month, by), by, "left"))
+    return _profile_columns(joined, as_of, by)
+
+
 def profiles_as_of(usable: DataFrame, origin_month: dt.date | None, dates: list[dt.date],
                    single_month: str = "halved") -> DataFrame:
     """The profile columns per ``as_of`` date, customer and status, from the orders up to that date.
@@ -345,13 +353,11 @@ def profiles_as_of(usable: DataFrame, origin_month: dt.date | None, dates: list[
         later = F.filter(F.array(*[F.lit(d) for d in dates]), lambda d: d >= F.col("part"))
         return df.withColumn("as_of", F.explode(later))
 
-    sums = sum_statistics(add_sums(up_to_each_date(order_sums(parts, part)), by), by)
+    sums = add_sums(up_to_each_date(order_sums(parts, part)), by)
     counts = up_to_each_date(value_counts(parts, part)).groupBy(*by, "measure", "value").agg(F.sum("n").alias("n"))
     months = up_to_each_date(monthly_activity(parts, origin_month, part)).groupBy(*by, "x").agg(
         *[F.sum(c).alias(c) for c in ("orders", *MONEY_COLUMNS)])
-    joined = (sums.join(counted_statistics(counts, by), by, "left")
-              .join(monthly_trends(months, single_month, by), by, "left"))
-    return _profile_columns(joined, F.col("as_of"), by)
+    return profile_from_parts(sums, counts, months, F.col("as_of"), by, single_month)
 
 
 # --------------------------------------------------------------------------

@@ -73,7 +73,7 @@ def label_coverage(usable: DataFrame, labels: DataFrame) -> DataFrame:
     label = F.col(LABEL_COLUMN)
     order_customers = usable.select("customer_id").distinct().withColumn("has_orders", F.lit(True))
     per_label_customer = labels.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
-        (F.min(label).eqNullSafe(0) & F.max(label).eqNullSafe(1)).alias("conflicting"),
+        ((F.count_if(label == 0) > 0) & (F.count_if(label == 1) > 0)).alias("conflicting"),
         (F.count(F.lit(1)) - F.size(F.collect_set(label))
          - F.max(label.isNull().cast("int"))).alias("repeated"),
     ).withColumn("has_label", F.lit(True))
@@ -128,7 +128,7 @@ FROM t GROUP BY load_date
 LABEL_COVERAGE_SQL = f"""
 WITH {USABLE_ORDERS_CTE},
 o AS (SELECT DISTINCT customer_id FROM usable),
-l AS (SELECT customer_id, min(is_returning_customer) = 0 AND max(is_returning_customer) = 1 AS conflicting
+l AS (SELECT customer_id, bool_or(is_returning_customer = 0) AND bool_or(is_returning_customer = 1) AS conflicting
       FROM returning_labels GROUP BY customer_id),
 r AS (SELECT count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM returning_labels)) AS n
       FROM returning_labels)
