@@ -2,7 +2,9 @@
 
 Texts are split into words by character class, words are looked up by a 64-bit
 hash, and words not met before are merged together in padded matrices, one per
-length bucket: in each round every row merges its leftmost pair of minimum
+length bucket. The ids found are checked against the text's bytes, so two words
+of one hash cannot stand for each other: in such a text every word is merged
+anew. In each round every row merges its leftmost pair of minimum
 rank, and finished rows leave the matrix. Words longer than the widest matrix
 use a heap that merges in the same order.
 
@@ -18,6 +20,7 @@ import base64
 import heapq
 import json
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -35,6 +38,8 @@ NO_RANK = np.int32(2**31 - 1)
 WIDTHS = (2, 4, 6, 8, 10, 12, 16, 24, 32, 64, 128)
 CHARS_AT_ONCE = 1 << 18
 CACHED_WORDS = 1 << 17
+# A word ends before a blank, whatever follows.
+WORD_END = re.compile("[0-9A-Za-z.,](?= )")
 
 
 def load_ranks(path: str) -> dict[bytes, int]:
@@ -111,6 +116,15 @@ def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)
 
 
+def _parts(text: str) -> Iterator[str]:
+    """A long text in parts that are split into words as the whole is."""
+    start = 0
+    while len(text) - start > CHARS_AT_ONCE and (cut := WORD_END.search(text, start + CHARS_AT_ONCE)):
+        yield text[start:cut.end()]
+        start = cut.end()
+    yield text[start:]
+
+
 class ByteBpe:
     """Encoder and decoder for one vocabulary."""
 
@@ -263,12 +277,15 @@ class ByteBpe:
     # -- encoding ------------------------------------------------------------
 
     def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
-        """Ids of each text, in order."""
+        """Ids of each text, in order; long texts are encoded in parts."""
         group, chars = [], 0
         for text in texts:
             if group and chars + len(text) > CHARS_AT_ONCE:
                 yield from self._encode_group(group)
                 group, chars = [], 0
+            if len(text) > 2 * CHARS_AT_ONCE:
+                yield np.concatenate([self._encode_group([part])[0] for part in _parts(text)])
+                continue
             group.append(text)
             chars += len(text)
         if group:
@@ -289,17 +306,21 @@ class ByteBpe:
         hashes = self._hash(points, start, end)
         _, sample, which = np.unique(hashes, return_index=True, return_inverse=True)
         if len(data) == len(points):
-            byte_start, byte_length = start[sample], (end - start)[sample]
+            offset = np.arange(len(points) + 1)
         else:
             width = np.ones(len(points) + 1, np.int64)
             width[1:] += (points > 0x7F).astype(np.int8) + (points > 0x7FF) + (points > 0xFFFF)
             width[0] = 0
             offset = np.cumsum(width)
-            byte_start, byte_length = offset[start[sample]], (offset[end] - offset[start])[sample]
+        byte_start, byte_length = offset[start[sample]], (offset[end] - offset[start])[sample]
         word = self._look_up(hashes[sample].tolist(), data, byte_start, byte_length)[which]
         counts = self.word_start[word + 1] - self.word_start[word]
         ids = self.word_ids[_ranges(self.word_start[word], counts)].astype("<u4")
         before = np.append(0, np.cumsum(counts))
+        words_end = np.append(0, np.cumsum(self.token_length[ids]))[before[1:]]
+        if not (np.array_equal(words_end, offset[end]) and self.decode(ids) == data.tobytes()):
+            ids, counts = self._merge_words(data, offset[start], offset[end] - offset[start])
+            ids, before = ids.astype("<u4"), np.append(0, np.cumsum(counts))
         cuts = before[np.searchsorted(start, np.append(text_start, len(points)))]
         return [ids[a:b] for a, b in zip(cuts[:-1], cuts[1:])]
 

@@ -56,3 +56,22 @@ def test_columns_with_nulls(spark, vocabulary):
     assert bytes(found[1]["back"]) == b"two words" and len(np.frombuffer(found[1]["ids"], "<u4")) == 2
     assert bytes(found[2]["ids"]) == bytes(found[3]["back"]) == b""
     assert ids.where("id > 5").select(bpe.decode("ids", ranks)).count() == 0
+
+
+def test_words_of_one_hash(vocabulary):
+    """Two made-up words that any polynomial hash modulo 2**64 takes for one, in one text and in texts one after the other."""
+    one = "".join("ab"[i.bit_count() % 2] for i in range(1024))
+    other = one.translate(str.maketrans("ab", "ba"))
+    coder = bpe.ByteBpe(bpe.load_ranks(vocabulary))
+    for texts in ([f"{one} {other}"], [one], [other, one], [f"é {other}"]):
+        assert [coder.decode(ids).decode() for ids in coder.encode(texts)] == texts
+
+
+def test_long_text_in_parts(vocabulary):
+    ranks = bpe.load_ranks(vocabulary)
+    text = " ".join(["it's 12,5  é!", "\n\n x.", "word", "...  "] * 60_000)
+    other = tiktoken.Encoding("test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    coder = bpe.ByteBpe(ranks)
+    assert len(text) > 3 * bpe.CHARS_AT_ONCE and len([*bpe._parts(text)]) > 3
+    before, ids, after = coder.encode(["a b", text, "c"])
+    assert ids.tolist() == other.encode_ordinary(text) and coder.decode(before + 0) == b"a b" and coder.decode(after) == b"c"
