@@ -32,7 +32,8 @@ INLINE = {
     "time", "tt", "u", "var", "wbr",
 }
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
-# Words in a class, id or role that mark a part beside the article.
+# Names in a class, id or role that mark a part beside the article. In a name of
+# several words the last one says what the part is, after words for its place or frame.
 BESIDE = {
     "ad", "ads", "advert", "advertisement", "adverts", "alert", "banner", "breadcrumb", "breadcrumbs", "comment",
     "comments", "complementary", "consent", "contentinfo", "cookie", "cookies", "copyright", "disclaimer", "disqus",
@@ -40,31 +41,54 @@ BESIDE = {
     "pagination", "popup", "promo", "promotion", "related", "respond", "search", "share", "sharing", "sidebar",
     "signup", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget",
 }
+FRAME = {
+    "area", "articles", "bar", "block", "bottom", "box", "buttons", "column", "container", "content", "form", "group",
+    "inner", "items", "left", "links", "list", "main", "outer", "panel", "posts", "primary", "right", "row", "secondary",
+    "section", "slot", "text", "thread", "top", "wrap", "wrapper",
+}
 TAG = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(script|style|noscript)\b.*?(?:</\1\s*>|\Z)"""
     r"""|<(/?)([a-z][^\s/>]*)((?>[^"'>]+|"[^"]*"|'[^']*')*+)>|<[/!?a-z][^>]*(?:>|\Z)""",
     re.IGNORECASE | re.DOTALL)
 MARKS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 # Names such as "with-sidebar" describe the page around a part, not the part.
-AROUND = ("has", "with", "no", "without")
+AROUND = {"has", "with", "no", "without"}
 
 
 def _is_beside(attributes: str) -> bool:
     for found in MARKS.findall(attributes):
         for name in "".join(found).split():
-            words = re.findall("[A-Za-z][a-z]*", name)
-            if words and words[0].lower() not in AROUND and any(w.lower() in BESIDE for w in words):
+            words = [w.lower() for w in re.findall("[A-Za-z][a-z]*", name)]
+            if not words or words[0] in AROUND:
+                continue
+            while len(words) > 1 and words[-1] in FRAME:
+                words.pop()
+            if words[-1] in BESIDE:
                 return True
     return False
 
 
+def _closing_tags(tags: list[re.Match]) -> dict[int, int]:
+    """The closing tag of every opening tag that has one, by their numbers."""
+    opened: dict[str, list[int]] = {}
+    closed = {}
+    for i, tag in enumerate(tags):
+        name = (tag[3] or "").lower()
+        if name and not tag[2]:
+            opened.setdefault(name, []).append(i)
+        elif name and opened.get(name):
+            closed[opened[name].pop()] = i
+    return closed
+
+
 def page_lines(page: str) -> list[tuple[str, int, bool]]:
     """Lines of a page: text, its length without links, and whether it lies in an article.
 
-    A dropped part leaves one empty line. A part that is opened and never closed
+    The header of an article holds its headline and stays. A dropped part leaves one empty line. A part that is opened and never closed
     is dropped only up to the next tag.
     """
-    tags = [m for m in TAG.finditer(page)]
+    tags = [*TAG.finditer(page)]
+    closing = _closing_tags(tags)
     lines: list[tuple[str, int, bool]] = []
     pieces: list[str] = []
     linked = articles = links = 0
@@ -77,15 +101,6 @@ def page_lines(page: str) -> list[tuple[str, int, bool]]:
         pieces.clear()
         linked = 0
 
-    def closing(i: int, name: str) -> int:
-        depth = 0
-        for k in range(i, len(tags)):
-            if tags[k][3] and tags[k][3].lower() == name:
-                depth += -1 if tags[k][2] else 1
-                if not depth:
-                    return k
-        return i
-
     at = i = 0
     while i < len(tags):
         tag = tags[i]
@@ -100,11 +115,11 @@ def page_lines(page: str) -> list[tuple[str, int, bool]]:
             end_line()
             articles = max(0, articles + (-1 if closes else 1))
         elif name and not closes and name not in VOID and name not in ("html", "body") and (
-                name in DROPPED or name == "article" or (tag[4] and _is_beside(tag[4]))):
+                (name in DROPPED and not (name == "header" and articles)) or name == "article" or (tag[4] and _is_beside(tag[4]))):
             end_line()
             lines.append(("", 0, False))
             links = 0
-            i = closing(i, name)
+            i = closing.get(i, i)
             at = tags[i].end()
         elif name and name not in INLINE or tag[1]:
             end_line()
