@@ -40,11 +40,15 @@ def matching_rule(rules: Sequence[str], host: Column, path: Column) -> Column:
 def ngrams(host: Column, path: Column, sizes: Sequence[int] = (3, 4, 5)) -> Column:
     """Character n-grams of ``^host$path$``, marked so that host and path stay apart."""
     marked = F.concat(F.lit("^"), host, F.lit("$"), path, F.lit("$"))
-    grams = [F.when(F.length(marked) >= n,
-                    F.transform(F.sequence(F.lit(1), F.greatest(F.length(marked) - n + 1, F.lit(1))),
-                                lambda i, n=n: F.substring(marked, i, F.lit(n)))).otherwise(F.array())
-             for n in sizes]
-    return F.concat(*grams)
+
+    def of_size(chars: Column, n: int) -> Column:
+        starts = F.sequence(F.lit(0), F.greatest(F.size(chars) - n, F.lit(0)))
+        grams = F.transform(starts, lambda i: F.concat(*[F.get(chars, i + k) for k in range(n)]))
+        return F.when(F.size(chars) >= n, grams).otherwise(F.array())
+
+    # An array of one element binds the characters, so that they are split once for all n-grams.
+    return F.flatten(F.transform(F.array(F.split(marked, "")),
+                                 lambda chars: F.concat(*[of_size(chars, n) for n in sizes])))
 
 
 class UrlModel:
