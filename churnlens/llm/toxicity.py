@@ -130,11 +130,13 @@ class Neighbours:
         weights = (1 + np.log(counts)) * self.idf[terms]
         return weights / np.linalg.norm(weights)
 
-    def vote(self, terms: np.ndarray, counts: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-        """Score of a text, and its neighbours with their similarities."""
+    def vote(self, terms: np.ndarray, counts: np.ndarray, own: int = -1) -> tuple[float, np.ndarray, np.ndarray]:
+        """Score of a text, and its neighbours with their similarities; the example ``own`` has no vote."""
         if not len(terms):
             return self.silent_rate, self.rows[:0], np.zeros(0)
-        near, similar = self.index.nearest(terms, self.unit(terms, counts), self.k)
+        near, similar = self.index.nearest(terms, self.unit(terms, counts), self.k + (own >= 0))
+        others = self.rows[near] != own
+        near, similar = near[others][:self.k], similar[others][:self.k]
         if not len(near):
             return self.silent_rate, near, similar
         # Half a neighbour with the overall rate keeps thin evidence off 0 and 1.
@@ -211,7 +213,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", doc_i
     are learned from, those with the smallest hashes; document frequencies
     cover all of ``docs``. A text without a telling term, as a null or empty
     one, gets the share of toxic ones among such examples. Without labels the
-    score is 0. ``evidence`` lists the nearest three examples.
+    score is 0. ``evidence`` lists the nearest three examples. A labelled document
+    has no vote on itself.
     """
     spark = docs.sparkSession
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
@@ -235,17 +238,17 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", doc_i
     ids, toxic = table["doc_id"].to_pylist(), table["toxic"].to_numpy()
     learned = Neighbours(texts, toxic, inverse_frequency(projected.count(), frequency), neighbours)
     silent_rate = learned.silent_rate
-    given = spark.sparkContext.broadcast((learned, ids, toxic))
+    given = spark.sparkContext.broadcast((learned, ids, toxic, {doc: i for i, doc in enumerate(ids)}))
 
     neighbour = StructType().add("doc_id", rows.schema["doc_id"].dataType).add("similarity", DoubleType()).add("toxic", LongType())
 
     @F.udf(StructType().add("score", DoubleType()).add("evidence", ArrayType(neighbour)), useArrow=True)
-    def vote(terms: list[int], counts: list[int]) -> tuple[float, list]:
-        learned, ids, toxic = given.value
-        score, near, similar = learned.vote(np.array(terms), np.array(counts))
+    def vote(doc: object, terms: list[int], counts: list[int]) -> tuple[float, list]:
+        learned, ids, toxic, place = given.value
+        score, near, similar = learned.vote(np.array(terms), np.array(counts), place.get(doc, -1))
         return score, [(ids[i], float(s), int(toxic[i])) for i, s in zip(near[:3], similar)]
 
     silent_vote = F.struct(F.lit(silent_rate).alias("score"), F.array().cast(ArrayType(neighbour)).alias("evidence"))
-    scored = [projected.where(F.size("terms") > 0).select("doc_id", vote("terms", "counts").alias("v")),
+    scored = [projected.where(F.size("terms") > 0).select("doc_id", vote("doc_id", "terms", "counts").alias("v")),
               projected.where(F.size("terms") == 0).select("doc_id", silent_vote.alias("v"))]
     return scored[0].union(scored[1]).select("doc_id", "v.*")
