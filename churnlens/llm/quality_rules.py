@@ -77,18 +77,24 @@ def text_failed() -> Column:
 def rejected_hosts(measured: DataFrame, host: str, max_failure_rate: float = MAX_HOST_FAILURE_RATE) -> DataFrame:
     """Hosts whose failure rate stays at or above the limit after shrinking.
 
-    The beta prior has the mean and variance of the host rates (method of
-    moments); with one host, or equal rates, it weighs as much as all evidence
-    of an average host. Documents without a host belong to none.
+    The beta prior is fitted to the counts (method of moments): of the spread of
+    the host rates, only what exceeds the chance of so few documents each tells
+    hosts apart. Where all hosts have one document, or there is one host, nothing does,
+    and the prior weighs as much as an average host. Documents without a host belong to none.
     """
     hosts = cut_lineage(measured.where(F.col(host).isNotNull()).groupBy(F.col(host).alias("__host"))
                         .agg(F.count("*").alias("n"), F.sum(text_failed().cast("int")).alias("failed")))
-    rate = F.col("failed") / F.col("n")
-    prior = hosts.agg(F.avg(rate).alias("mean"), F.var_samp(rate).alias("variance"), F.avg("n").alias("n")).first()
-    mean, weight = prior["mean"] or 0.0, prior["n"] or 1.0
-    if prior["variance"] and 0 < mean < 1:
-        weight = max(mean * (1 - mean) / prior["variance"] - 1, 0.01)
-    return hosts.where((F.col("failed") + weight * mean) / (F.col("n") + weight) >= max_failure_rate).select("__host")
+    n, failed = F.col("n").cast("double"), F.col("failed").cast("double")
+    total = hosts.agg(F.count("*").alias("hosts"), F.sum(n).alias("n"), F.sum(n * n).alias("squares"),
+                      F.sum(failed).alias("failed"), F.sum(failed * failed / n).alias("spread")).first()
+    mean, weight = 0.0, 1.0
+    if total["hosts"]:
+        mean, weight = total["failed"] / total["n"], total["n"] / total["hosts"]
+        room = total["n"] - total["squares"] / total["n"] - (total["hosts"] - 1)
+        if 0 < mean < 1 and room > 1e-6:
+            excess = (total["spread"] - total["n"] * mean**2) / (mean * (1 - mean)) - (total["hosts"] - 1)
+            weight = max(room / excess - 1, 0.01) if excess > 0 else total["n"]
+    return hosts.where((failed + weight * mean) / (n + weight) >= max_failure_rate).select("__host")
 
 
 def judge(measured: DataFrame, host: str = "source",

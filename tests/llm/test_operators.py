@@ -142,6 +142,16 @@ def test_bad_host_takes_its_documents_along(spark):
     assert Counter(r["source"] for r in judged.where("kept").collect()) == {**{f"h{h}": 30 for h in range(1, 5)}, None: 1}
 
 
+def test_hosts_of_one_document_are_not_judged_by_chance(spark):
+    good = " ".join(f"w{i}" for i in range(60))
+    table = [(f"h{h}", "short" if h % 10 < 3 else good) for h in range(500)]
+    table += [("mixed", good)] + [("mixed", "short")] * 5
+    measured = quality_rules.measure(spark.createDataFrame(table, "source string, text string")).cache()
+    assert quality_rules.rejected_hosts(measured, "source").count() == 0
+    assert quality_rules.judge(measured).where("kept").count() == 351
+    assert quality_rules.judge(measured.limit(0)).count() == 0
+
+
 def test_symbols_decide_for_texts_and_hosts(spark):
     words = [f"w{i}" for i in range(60)]
     good, edge = " ".join(words), " ".join(words) + "#" * 6
@@ -159,6 +169,27 @@ def test_main_text():
     assert html_text.main_text("") == "" and html_text.main_text("<p>short</p><script>x</script>") == "short"
 
 
+def test_parts_of_the_article_stay():
+    page = ('<header class="site-header"><h1>Site</h1></header><article><header><h1>Title</h1></header>'
+            '<p class="share-price">Shares rose.</p><h2 id="related-work">Related work</h2><p>text</p>'
+            '<div class="comments-area">first!</div><div class="ad-slot">buy</div><div class="with-sidebar">end</div></article>')
+    assert html_text.main_text(page) == "Title Shares rose. Related work text end"
+
+
+def test_broken_pages_take_no_longer():
+    """Tags that are never closed drop nothing, however many there are."""
+    assert html_text.main_text("<form>a <nav>" * 50_000).split() == ["a"] * 50_000
+
+
+def test_long_address(spark):
+    table = spark.createDataFrame([("http://a.com/" + "x" * 300_000,), ("http://a.com/né",)], "url string")
+    grams = table.select(url_filter.ngrams(*url_filter.split_url(table["url"])).alias("g"))
+    assert grams.selectExpr("max(size(g)) as n").first()["n"] == 3 * (300_001 + 5 + 3) - 9
+    host, path = "^a.com$", "/né$"
+    expected = [(host + path)[i:i + n] for n in (3, 4, 5) for i in range(len(host + path) - n + 1)]
+    assert grams.orderBy("g").collect()[0]["g"] == expected or grams.orderBy("g").collect()[1]["g"] == expected
+
+
 def test_url_rules_and_model(spark):
     urls = [(f"http://a{i}.com/{kind}/{i}", kind) for i in range(60) for kind in ("good", "evil")]
     unseen = [("http://B.net/evil/1?x", "evil"), ("https://b.net/good/2#t", "good"), (None, None), ("no address", None)]
@@ -180,6 +211,16 @@ def test_toxicity_on_held_out_documents(spark):
     assert {r["score"] for r in toxicity.score_toxicity(table, labels.limit(0)).collect()} == {0.0}
 
 
+def test_no_document_votes_for_itself(spark):
+    rng = random.Random(8)
+    texts = [(i, " ".join(rng.choices(WORDS, k=30) + ["nasty", "rude"] * (i % 4 == 0)), int(i % 4 == 0)) for i in range(200)]
+    texts[0] = (0, texts[0][1], 0)  # a wrong label
+    table = spark.createDataFrame(texts, "doc_id long, text string, toxic int")
+    found = toxicity.score_toxicity(table, table.select("doc_id", "toxic")).collect()
+    assert all(r["doc_id"] not in [e["doc_id"] for e in r["evidence"]] for r in found)
+    assert next(r["score"] for r in found if r["doc_id"] == 0) >= 0.5
+
+
 def test_rare_insults_are_found(spark):
     rng = random.Random(5)
     insults = "zab yeb xib wob vub zeg yig xog".split()  # made up for the test, each in nine toxic texts
@@ -194,6 +235,6 @@ def test_empty_tables(docs):
     vocabulary = default_vocabulary("byte_bpe_50k.json")
     for result in (exact_dedup.mark_duplicates(none), passages.remove_repeats(none), sharding.deal(none, 8),
                    simhash.keep_one_per_group(none, 4, 4), packing.pack(none, vocabulary),
-                   quality_rules.judge(quality_rules.measure(none), host="kept_by") if "kept_by" in none.columns
-                   else quality_rules.measure(none)):
+                   quality_rules.judge(quality_rules.measure(none), host="text"), toxicity.score_toxicity(none, none.withColumn("toxic", none["shard"])),
+                   url_filter.judge_urls(none, {"com/": "allow"}, url="text"), none.select(html_text.extract_text("text"))):
         assert result.count() == 0
