@@ -28,7 +28,7 @@ BETWEEN_TERMS = bytes(b if chr(b).isalnum() or b > 127 else 32 for b in range(25
 # An empty term stands for the document itself; it occurs as often as all of the terms together.
 WHOLE = ""
 QUERY_BLOCK = 10_000
-POSTING_BLOCK = 2_000_000
+POSTING_BLOCK = 1_000_000
 FIRST_STEP = 32
 
 
