@@ -173,7 +173,8 @@ def choose_limit(spark: SparkSession, texts: list[tuple[np.ndarray, np.ndarray]]
         return fold_loss(*given.value, *cases[case], k)
 
     total = dict.fromkeys(LEAST_Z, 0.0)
-    for row in spark.range(0, len(cases), 1, len(cases)).select("id", loss("id").alias("loss")).orderBy("id").collect():
+    # Sorted here, as sorting in Spark would compute every case twice.
+    for row in sorted(spark.range(0, len(cases), 1, len(cases)).select("id", loss("id").alias("loss")).collect()):
         total[cases[row["id"]][1]] += row["loss"]
     return min(reversed(LEAST_Z), key=total.get)
 
