@@ -434,6 +434,14 @@ def order_csv_ingest(spark: SparkSession, tables_dir: str, output_root: str | No
     return spark.read.parquet(f"{root}/orders")
 
 
+def unified_orders(spark: SparkSession, tables_dir: str, output_root: str | None = None) -> DataFrame:
+    """Write (and return) one table of the distinct orders of the log and the
+    exports; malformed export lines go to a quarantine beside it."""
+    root = output_root or scratch_dir(spark, "unified-orders")
+    exported = order_csv_ingest(spark, tables_dir, root)
+    return _written(spark, export_csv.unify_orders(load_orders(spark, tables_dir), exported), f"{root}/unified")
+
+
 def export_file_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return export_csv.export_file_summary(_export_lines(spark, tables_dir))
 

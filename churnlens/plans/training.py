@@ -28,7 +28,7 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import IsotonicRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -49,7 +49,7 @@ log = logging.getLogger(__name__)
 MLLIB_MAX_DEPTH = 30
 DEFAULT_MAX_DEPTHS = (50, 60, 70, 80)
 DEFAULT_N_ESTIMATORS = (300, 400, 500)
-CALENDAR_SCHEMA = "origin_month DATE, as_of DATE"
+CALENDAR_SCHEMA = "origin_month DATE, as_of DATE, train_customers BIGINT"
 IMBALANCE_METHODS = ("oversampling", "undersampling")
 # A forest's input has one partition per so many rows, and at least MIN_FIT_PARTITIONS.
 ROWS_PER_FIT_PARTITION = 20_000
@@ -275,16 +275,17 @@ class SavedModel(NamedTuple):
     model: PipelineModel
     origin_month: dt.date | None
     as_of: dt.date
+    train_customers: int | None = None
 
 
 def save_model(model: PipelineModel, model_root: str, model_name: str, origin_month: dt.date | None,
-               as_of: dt.date = DEFAULT_AS_OF) -> str:
-    """Store the pipeline, the calendar's origin month and the as-of date under the model's name."""
+               as_of: dt.date = DEFAULT_AS_OF, train_customers: int | None = None) -> str:
+    """Store the pipeline, the calendar's origin month, the as-of date and the number of customers it learned from."""
     _validate("oversampling", model_name, need_name=True)
     path = model_path(model_root, model_name)
     model.write().overwrite().save(f"{path}/pipeline")
     spark = SparkSession.getActiveSession()
-    spark.createDataFrame([(origin_month, as_of)], CALENDAR_SCHEMA).coalesce(1) \
+    spark.createDataFrame([(origin_month, as_of, train_customers)], CALENDAR_SCHEMA).coalesce(1) \
         .write.mode("overwrite").json(f"{path}/calendar")
     return path
 
@@ -300,7 +301,7 @@ def load_model(spark: SparkSession, model_root: str, model_name: str) -> SavedMo
             raise
         raise FileNotFoundError(f"no saved model named '{model_name}' under {model_root}") from error
     return SavedModel(PipelineModel.load(f"{path}/pipeline"), calendar["origin_month"],
-                      calendar["as_of"] or DEFAULT_AS_OF)
+                      calendar["as_of"] or DEFAULT_AS_OF, calendar["train_customers"])
 
 
 # --------------------------------------------------------------------------
@@ -489,6 +490,62 @@ def batch_scoring(spark: SparkSession, orders: DataFrame, model_root: str, model
     return scores
 
 
+def newly_at_risk(spark: SparkSession, orders: DataFrame, model_root: str, model_name: str, previous: dt.date,
+                  as_of: dt.date, output_path: str | None = None) -> DataFrame:
+    """Customers whose chance of returning fell to half or below since the ``previous`` date.
+
+    A saved model scores every customer as of both dates, each time from the
+    orders up to that date; one pass over the orders serves both. The previous
+    chance is null for customers without an order by then, who are never newly
+    at risk. The scores are written to ``output_path`` when given and returned.
+    """
+    saved = load_model(spark, model_root, model_name)
+    profiles = profiles_as_of(usable_orders(orders), saved.origin_month, [previous, as_of])
+    counts = {"number_of_success_order": "success_orders", "number_of_failed_order": "failed_orders"}
+    scored = predict(saved.model, customer_features(profiles, by=("as_of",)), keep=("as_of", *counts))
+
+    def at(date: dt.date, column: str) -> Column:
+        return F.max(F.when(F.col("as_of") == F.lit(date), F.col(column)))
+
+    risks = scored.groupBy("customer_id").agg(
+        *[at(as_of, c).alias(name) for c, name in counts.items()],
+        at(previous, "probability").alias("previous_probability"), at(as_of, "probability").alias("probability"))
+    fell = (F.col("previous_probability") > 0.5) & (F.col("probability") <= 0.5)
+    risks = risks.withColumn("newly_at_risk", F.coalesce(fell, F.lit(False)))
+    if output_path:
+        risks.write.mode("overwrite").parquet(output_path)
+        risks = spark.read.parquet(output_path)
+    return risks
+
+
+def retrain_and_promote(spark: SparkSession, orders: DataFrame, labels: DataFrame, model_root: str, model_name: str,
+                        params: ForestParams = ForestParams(), imbalance: str = "oversampling") -> DataFrame:
+    """Train a candidate on the latest orders; it takes the stored model's name only if it predicts better.
+
+    Both models predict the same test customers from all orders, each with its
+    own numbering of months, and are compared by class-1 F1. Until the candidate
+    has won, the stored model stays as it is. One row for each model.
+    """
+    stored = load_model(spark, model_root, model_name)
+    usable, origin = usable_orders(orders), calendar_origin(orders)
+    matrix = reliable_checkpoint(labelled_features(usable, labels, origin, stored.as_of))
+    train, test = split_features(matrix)
+    candidate = fit_forest(balanced_training_rows(train, imbalance, params.seed), params)
+    same_months = stored.origin_month == origin
+    seen_by_stored = test if same_months else split_features(
+        reliable_checkpoint(labelled_features(usable, labels, stored.origin_month, stored.as_of)))[1]
+    found = {name: met.binary_f1(predict(model, rows, keep=(LABEL_COLUMN,)), label=LABEL_COLUMN).first()
+             for name, model, rows in (("stored", stored.model, seen_by_stored), ("candidate", candidate, test))}
+    learned, tested = train.count(), test.count()
+    better = found["candidate"]["f1"] > found["stored"]["f1"]
+    if better:
+        save_model(candidate, model_root, model_name, origin, stored.as_of, learned)
+    rows = [(name, stored.train_customers if name == "stored" else learned, tested, r["tp"], r["fp"], r["fn"], r["f1"],
+             better == (name == "candidate")) for name, r in found.items()]
+    return spark.createDataFrame(rows, "model STRING, train_customers LONG, test_customers LONG, tp LONG, fp LONG, "
+                                       "fn LONG, f1 DOUBLE, in_use BOOLEAN")
+
+
 def churn_risk_by_city(spark: SparkSession, orders: DataFrame, model_root: str, model_name: str) -> DataFrame:
     """Mean chance of returning by the city and the platform that most of a customer's successful orders name.
 

@@ -15,7 +15,7 @@ from churnlens.operators.metrics import score_groups
 from churnlens.operators.profile import calendar_origin, profiles_as_of, status_profile
 from churnlens.operators.quality import label_coverage
 from churnlens.plans import training as tr
-from churnlens.schema import DEFAULT_AS_OF, LABEL_COLUMN
+from churnlens.schema import DEFAULT_AS_OF, LABEL_COLUMN, ORDER_FIELDS
 from churnlens.sources import export_csv
 from churnlens.sources.labels import clean_labels, load_labels
 from churnlens.sources.order_log import load_orders, usable_orders
@@ -103,6 +103,38 @@ def test_scoring_keeps_recency_as_of_the_date(spark, scratch, small):
     assert cities == scores.count()
 
 
+def test_newly_at_risk_and_promotion(spark, scratch, small):
+    orders, labels = small
+    params = tr.ForestParams(4, 8)
+    origin = calendar_origin(orders)
+    earlier = tr.labelled_features(usable_orders(orders).where("order_date < '2015-09-01'"), labels, origin)
+    tr.save_model(tr.fit_forest(tr.balanced_training_rows(earlier, "oversampling", 0), params), scratch, "m", origin,
+                  train_customers=earlier.count())
+    before, now = dt.date(2017, 1, 31), dt.date(2017, 2, 28)
+    risks = tr.newly_at_risk(spark, orders, scratch, "m", before, now, f"{scratch}/risks").toPandas().set_index("customer_id")
+    dated = usable_orders(orders).where(F.col("order_date") <= F.lit(now)).toPandas()
+    assert set(risks.index) == set(dated.customer_id)
+    assert risks.success_orders.sum() == (dated.is_failed == 0).sum() and risks.failed_orders.sum() == (dated.is_failed == 1).sum()
+    assert set(risks.index[risks.previous_probability.isna()]) == set(dated.customer_id) - set(dated.customer_id[dated.order_date <= before])
+    assert risks.newly_at_risk.equals((risks.previous_probability > 0.5) & (risks.probability <= 0.5))
+
+    found = {r["model"]: r for r in tr.retrain_and_promote(spark, orders, labels, scratch, "m", params).collect()}
+    winner = "candidate" if found["candidate"]["f1"] > found["stored"]["f1"] else "stored"
+    assert [name for name, r in found.items() if r["in_use"]] == [winner]
+    assert tr.load_model(spark, scratch, "m").train_customers == found[winner]["train_customers"]
+    assert found["stored"]["train_customers"] == earlier.count()
+
+
+def test_unified_orders(spark):
+    columns = ", ".join(f"{n} {t.simpleString()}" for n, t in ORDER_FIELDS if n != "loaded_at")
+    first = ("a", dt.date(2016, 1, 1), 9, 0, None, 1.0, 2.5, 1, 2, 3, 4)
+    other = first[:6] + (3.5,) + first[7:]
+    log = spark.createDataFrame([first, first, other, (None, *first[1:]), (*first[:3], 2, *first[4:])], columns)
+    exported = spark.createDataFrame([first, ("b", *first[1:])], columns)
+    found = {tuple(r)[:11]: tuple(r)[11:] for r in export_csv.unify_orders(log, exported).collect()}
+    assert found == {first: (2, 1), other: (1, 0), ("b", *first[1:]): (0, 1)}
+
+
 def test_conflicts_beside_other_labels(spark):
     """A customer with 0, 1 and the invalid label 2 conflicts; one with 0 and 2 does not."""
     labels = spark.createDataFrame([("a", 0), ("a", 1), ("a", 2), ("b", 0), ("b", 2)], f"customer_id string, {LABEL_COLUMN} int")
