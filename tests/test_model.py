@@ -130,7 +130,7 @@ def test_a_later_date_moves_recency_only(small):
 
 
 def test_damaged_model_is_not_reported_as_absent(spark, scratch):
-    spark.createDataFrame([(None, None)], tr.CALENDAR_SCHEMA).write.json(f"{scratch}/broken/calendar")
+    spark.createDataFrame([(None, None, None)], tr.CALENDAR_SCHEMA).write.json(f"{scratch}/broken/calendar")
     with pytest.raises(Exception) as error:
         tr.load_model(spark, scratch, "broken")
     assert not isinstance(error.value, FileNotFoundError)
