@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from churnlens.operators import approx
 from churnlens.operators import customers as cust
+from churnlens.operators import forecast
 from churnlens.operators import lifecycle as life
 from churnlens.operators import metrics as met
 from churnlens.operators import orders as ords
@@ -248,6 +249,11 @@ def reorder_survival(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFA
     return life.reorder_survival(_usable(spark, tables_dir), as_of)
 
 
+def expected_orders(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF, days: int = 180) -> DataFrame:
+    """Orders that each customer will place in the ``days`` after ``as_of``."""
+    return forecast.expected_orders(_usable(spark, tables_dir), as_of, days)
+
+
 def label_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     return life.label_drift(_usable(spark, tables_dir), _clean(spark, tables_dir))
 
