@@ -33,6 +33,7 @@ BLOCKS = 3
 LEAF_SIZE = 1000
 MAX_LEAVES = 1 << 16
 SAMPLE_PER_LEAF = 16
+ALL_BITS = 2**64 - 1
 
 
 def fingerprint_text(text: str, words: int, seed: int = 42) -> int:
@@ -126,21 +127,27 @@ class VantageTree:
         return tuple(np.concatenate(part) for part in zip(*done)) if done else (node, index)
 
 
-def link_points(points: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Links that connect all distinct ``points`` within ``max_bits``: point and the first of its group.
+def split_crowd(points: np.ndarray, mask: int, radius: int) -> list[np.ndarray]:
+    """Parts of a crowded leaf; points within ``radius`` over the bits in ``mask`` share one."""
+    if len(points) <= 4 * LEAF_SIZE:
+        return [points]
+    leaf, index = VantageTree(points, mask, radius, LEAF_SIZE).leaves(points)
+    order = np.argsort(leaf, kind="stable")
+    return [points[part] for part in np.split(index[order], np.flatnonzero(np.diff(leaf[order])) + 1)]
 
-    Large sets are split by a local tree, so that one crowded leaf does not
-    compare all its pairs.
+
+def link_points(points: np.ndarray, max_bits: int, mask: int = ALL_BITS, radius: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Links that connect the distinct ``points`` of one leaf: point and the first of its group.
+
+    All links between points within ``max_bits`` that are within ``radius`` over
+    the bits in ``mask`` too are found. The tree that all tasks share has a bounded number of
+    leaves, so with more fingerprints each leaf holds more: a crowded one grows
+    its own tree further over the same block of bits, then over all bits.
     """
-    if len(points) > 4 * LEAF_SIZE:
-        tree = VantageTree(points, 2**64 - 1, max_bits, LEAF_SIZE)
-        if len(tree.limit) > 1:
-            leaf, index = tree.leaves(points)
-            order = np.argsort(leaf, kind="stable")
-            parts = np.split(index[order], np.flatnonzero(np.diff(leaf[order])) + 1)
-            found = [_link_all(points[part], max_bits) for part in parts]
-            return tuple(np.concatenate(side) for side in zip(*found))
-    return _link_all(points, max_bits)
+    found = [_link_all(part, max_bits)
+             for crowd in split_crowd(points, mask, max_bits if radius is None else radius)
+             for part in split_crowd(crowd, ALL_BITS, max_bits)]
+    return tuple(np.concatenate(side) for side in zip(*found))
 
 
 def _link_all(points: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
@@ -177,8 +184,8 @@ def link_fingerprints(prints: DataFrame, max_bits: int, blocks: int = BLOCKS) ->
     wanted = SAMPLE_PER_LEAF * leaves
     sample = prints.orderBy(F.xxhash64(name)).limit(wanted) if count > wanted else prints
     points = np.array([row[0] for row in sample.collect()], np.int64).view(np.uint64)
-    trees = spark.sparkContext.broadcast(
-        [VantageTree(points, mask, max_bits // blocks, SAMPLE_PER_LEAF) for mask in _bit_blocks(blocks)])
+    masks, radius = _bit_blocks(blocks), max_bits // blocks
+    trees = spark.sparkContext.broadcast([VantageTree(points, mask, radius, SAMPLE_PER_LEAF) for mask in masks])
 
     def enter(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -188,8 +195,9 @@ def link_fingerprints(prints: DataFrame, max_bits: int, blocks: int = BLOCKS) ->
                 yield pa.RecordBatch.from_arrays([pa.array(leaf * blocks + number), pa.array(own[index])],
                                                  names=["leaf", "print"])
 
-    def link(table: pa.Table) -> pa.Table:
-        nodes, roots = link_points(table["print"].to_numpy().view(np.uint64), max_bits)
+    def link(key: tuple[pa.Scalar], table: pa.Table) -> pa.Table:
+        mask = masks[key[0].as_py() % blocks]
+        nodes, roots = link_points(table["print"].to_numpy().view(np.uint64), max_bits, mask, radius)
         return pa.table({"a": nodes.view(np.int64), "b": roots.view(np.int64)})
 
     return prints.mapInArrow(enter, "leaf long, print long").groupBy("leaf").applyInArrow(link, "a long, b long")

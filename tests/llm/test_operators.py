@@ -107,6 +107,30 @@ def test_vantage_trees_find_all_close_points():
                 break
 
 
+def test_crowded_leaves_keep_all_links():
+    """Fingerprints of one leaf that agree in most of a block; every planted pair within the radius is connected."""
+    rng = np.random.default_rng(5)
+    mask = simhash._bit_blocks(3)[1]
+    first = rng.integers(0, 2**64, 9000, dtype=np.uint64) & np.uint64(simhash.ALL_BITS ^ mask | 0x7FF << 24)
+    second = first[:600].copy()
+    for bit in rng.permuted(np.tile(np.arange(64, dtype=np.uint64), (600, 1)), axis=1)[:, :4].T:
+        second ^= np.uint64(1) << bit
+    nodes, roots = simhash.link_points(np.unique(np.concatenate([first, second])), 4, mask, 1)
+    assert (simhash.distance(nodes, roots) <= 4).mean() > 0.9
+    group = {}
+
+    def root_of(x):
+        while group.get(x, x) != x:
+            x = group[x]
+        return x
+
+    for a, b in zip(nodes.tolist(), roots.tolist()):
+        group[root_of(a)] = root_of(b)
+    within = simhash.distance(first[:600] & np.uint64(mask), second & np.uint64(mask)) <= 1
+    assert within.sum() > 200
+    assert all(root_of(a) == root_of(b) for a, b in zip(first[:600][within].tolist(), second[within].tolist()))
+
+
 def test_packing_places_every_token_once(docs, rows):
     found = packing.pack(docs, default_vocabulary("byte_bpe_50k.json"), length=64).collect()
     used: dict[int, list[tuple[int, int]]] = {}
