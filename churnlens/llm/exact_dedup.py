@@ -24,14 +24,15 @@ def normalise(text: Column) -> Column:
 
 
 def mark_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
-                    frequent_share: float = 0.001, frequent_rows: int = 1000) -> DataFrame:
+                    frequent_share: float = 0.00001, frequent_rows: int = 1000) -> DataFrame:
     """``docs`` with ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.
 
     Exactly one row of each group of equal texts has ``kept`` true, also where
     identifiers repeat. Null identifiers come last; a group that has no other
     keeps a null. Input columns named like a result are replaced. A text counts
     as frequent above ``frequent_rows`` rows and ``frequent_share`` of all rows,
-    so there are at most ``1 / frequent_share`` of them, which bounds the broadcast.
+    so there are at most ``1 / frequent_share`` of them, which bounds the broadcast
+    to about 15 MB.
     """
     docs = docs.drop(*(name for name in RESULTS if name not in (text, doc_id)))
     limit = max(frequent_rows, int(docs.count() * frequent_share))
