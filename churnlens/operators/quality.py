@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from churnlens.functions.orders import is_usable, utc_date
 from churnlens.operators.customers import USABLE_ORDERS_CTE
 from churnlens.operators.reports import CLEAN_LABELS_CTE
+from churnlens.operators.row_order import dealt_by_key
 from churnlens.schema import LABEL_COLUMN, ORDER_COLUMNS
 
 
@@ -45,7 +46,7 @@ def order_dedup(raw_orders: DataFrame) -> DataFrame:
     """One row per distinct row over all twelve columns (NULL equals NULL,
     NaN equals NaN), with the number of copies; later replays differ in
     ``loaded_at`` and stay separate."""
-    return raw_orders.groupBy(*ORDER_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    return dealt_by_key(raw_orders, ["customer_id", "order_date", "order_hour", "loaded_at"]).groupBy(*ORDER_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
 
 
 def late_arrivals(raw_orders: DataFrame) -> DataFrame:

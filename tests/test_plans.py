@@ -3,7 +3,9 @@ columns are read, and no Python runs in the hot path."""
 
 from __future__ import annotations
 
+from churnlens.operators import quality as qual
 from churnlens.plans import jobs
+from churnlens.sources.order_log import load_orders
 
 
 def _plan(df) -> str:
@@ -20,3 +22,11 @@ def test_report_scans_read_only_needed_columns(spark, sf001):
     plan = _plan(jobs.hour_of_day_profile(spark, sf001))
     scans = [line for line in plan.splitlines() if "ReadSchema" in line]
     assert scans and all("loaded_at" not in s and "restaurant_id" not in s for s in scans)
+
+
+def _below_last_exchange(df) -> str:
+    return _plan(df).rsplit("Exchange", 1)[1]
+
+
+def test_dedup_keeps_no_rows_in_memory_before_sending_them(spark, sf001):
+    assert "HashAggregate" not in _below_last_exchange(qual.order_dedup(load_orders(spark, sf001, nan_as_null=False)))
