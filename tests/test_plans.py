@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from churnlens.operators import quality as qual
 from churnlens.plans import jobs
+from churnlens.sources.export_csv import unify_orders
 from churnlens.sources.order_log import load_orders
 
 
@@ -30,3 +31,8 @@ def _below_last_exchange(df) -> str:
 
 def test_dedup_keeps_no_rows_in_memory_before_sending_them(spark, sf001):
     assert "HashAggregate" not in _below_last_exchange(qual.order_dedup(load_orders(spark, sf001, nan_as_null=False)))
+
+
+def test_unified_orders_keep_no_rows_in_memory_before_sending_them(spark, sf001):
+    orders = load_orders(spark, sf001)
+    assert "HashAggregate" not in _below_last_exchange(unify_orders(orders, orders))
