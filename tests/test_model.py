@@ -77,6 +77,19 @@ def test_small_grid_ranks_candidates(spark, small):
     assert by_depth[40]["depth_used"] == 30 and sorted(r["rank"] for r in scores) == [1, 2]
 
 
+def test_tuning_rounds_pick_stored_rows(spark, small):
+    """No round sends the features of all customers again, and every customer is validated once in each repeat."""
+    orders, labels = small
+    train, _ = tr.split_features(tr.labelled_features(usable_orders(orders), labels, calendar_origin(orders)))
+    learned, validated = tr._tuning_rows(train, "undersampling", 3, 2, 1, 0, 50)
+    for rows in (learned.where("repeat = 1 and fold = 2"), validated.where("folds[1] = 2")):
+        assert "Exchange" not in rows._jdf.queryExecution().executedPlan().toString()
+        assert set(train.columns) <= set(rows.columns)
+    in_training = learned.join(validated.select("customer_id", "folds"), "customer_id")
+    assert in_training.where("folds[repeat] = fold").isEmpty()
+    assert validated.count() == train.count() and validated.where("size(folds) <> 2").isEmpty()
+
+
 def test_forest_learns_a_planted_label(spark, small):
     """The label is a rule of two features (enough orders and recent), so a
     forest that learns at all must predict held-out customers well."""
