@@ -11,6 +11,7 @@ from churnlens.operators import profile as prof
 from churnlens.operators import quality as qual
 from churnlens.plans import jobs
 from churnlens.sources.export_csv import unify_orders
+from churnlens.sources.holdout import write_holdout
 from churnlens.sources.order_log import load_orders, usable_orders
 
 
@@ -61,3 +62,15 @@ def test_busy_customers_have_the_same_profiles(spark, sf0001, monkeypatch):
     assert len(busy) == len(ordinary)
     for one, other in zip(busy, ordinary):  # sums of money differ in their last digits with the order of the rows
         assert all(a == pytest.approx(b, rel=1e-6, abs=1e-6) if isinstance(b, float) else a == b for a, b in zip(one, other))
+
+
+def test_holdout_is_written_from_stored_features(spark, sf0001, monkeypatch):
+    written = []
+
+    def write(test, root):
+        written.append(_plan(test))
+        write_holdout(test, root)
+
+    monkeypatch.setattr(jobs, "write_holdout", write)
+    assert jobs.holdout_roundtrip(spark, sf0001).count() > 0
+    assert "order_log" not in written[0]
