@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import threading
 
 import numpy as np
 import pytest
@@ -146,3 +147,23 @@ def test_a_final_carriage_return_is_no_number(spark):
     text = spark.createDataFrame([("7",), ("7\r",), ("7\n",)], "text string")
     for name in ("order_hour", "amount_paid"):
         assert [r[0] for r in text.select(export_csv.parse_value(F.col("text"), name)[1]).collect()] == [True, False, False]
+
+
+class Together(Exception):
+    """Raised once so many forests are being fitted at a time."""
+
+
+def expect_together(monkeypatch, forests: int) -> None:
+    waiting = threading.Barrier(forests, timeout=60)
+
+    def fit(*args):
+        waiting.wait()
+        raise Together
+
+    monkeypatch.setattr(tr, "fit_forest", fit)
+
+
+def test_forests_of_a_calibration_are_fitted_side_by_side(scratch, small, monkeypatch):
+    expect_together(monkeypatch, 4)
+    with pytest.raises(Together):
+        tr.calibrated_scores(*small, scratch, "together", tr.ForestParams(2, 2))
