@@ -167,3 +167,9 @@ def test_forests_of_a_calibration_are_fitted_side_by_side(scratch, small, monkey
     expect_together(monkeypatch, 4)
     with pytest.raises(Together):
         tr.calibrated_scores(*small, scratch, "together", tr.ForestParams(2, 2))
+
+
+def test_rounds_of_a_backtest_are_fitted_side_by_side(small, monkeypatch):
+    expect_together(monkeypatch, 2)
+    with pytest.raises(Together):
+        tr.return_backtest(small[0], params=tr.ForestParams(2, 2))
